@@ -22,8 +22,18 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or fragment)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text parses as a JSON object (not an array, scalar or fragment).
+
+    Uses the same lenient parser as the decoders, so an object holding a bare
+    ``NaN`` token still counts as an object; anything the parser cannot read
+    as one object lands in the corrupt-record field.
+    """
+    probe = F.from_json(
+        text,
+        "_probe string, _corrupt string",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"},
+    )
+    return text.isNotNull() & probe["_corrupt"].isNull()
 
 
 def reading_struct(text: Column, sensors: list[str] | None = None) -> Column:

@@ -26,7 +26,8 @@ def read_history_csv(
     """Read history CSV files: header row, no type inference, every column text.
 
     The unnamed first column becomes ``_c0``.  ``source`` names the file each
-    row came from, so several files can be read and segmented at once.
+    row came from, so several files can be read and segmented at once; files
+    that already carry a ``source`` column keep it.
     """
     df = (
         spark.read.option("header", True)
@@ -34,7 +35,7 @@ def read_history_csv(
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    if with_source:
+    if with_source and schema.SOURCE not in df.columns:
         df = df.withColumn(schema.SOURCE, F.input_file_name())
         df = df.select(schema.SOURCE, *[c for c in df.columns if c != schema.SOURCE])
     return df

@@ -68,9 +68,22 @@ def rul_estimator(algo: str, features_col: str, label: str = S.HOURS, seed: int
     raise ValueError(f"unknown RUL model: {algo}")
 
 
+def varying_features(df: DataFrame, features: Sequence[str]) -> list[str]:
+    """Features whose sample standard deviation over ``df`` is above zero (one aggregate)."""
+    spreads = df.agg(*[F.stddev_samp(c).alias(f"_sd{i}") for i, c in enumerate(features)]).first()
+    return [c for i, c in enumerate(features) if (spreads[f"_sd{i}"] or 0.0) > 0.0]
+
+
 def fit_rul(train: DataFrame, features: Sequence[str], algo: str = "forest", **params) -> PipelineModel:
-    """Fit assembler, scaler and RUL regressor on the training rows."""
-    stages = [*feature_stages(features, "rul"), rul_estimator(algo, "rul_features", **params)]
+    """Fit assembler, scaler and RUL regressor on the training rows.
+
+    The linear model solves the normal equations exactly; features that are
+    constant on the training rows scale to zero and would make them
+    singular, so they are left out (their effect is absorbed by the
+    intercept and predictions are unchanged).
+    """
+    used = varying_features(train, features) if algo == "linear" else list(features)
+    stages = [*feature_stages(used, "rul"), rul_estimator(algo, "rul_features", **params)]
     return Pipeline(stages=stages).fit(train)
 
 

@@ -305,14 +305,21 @@ def out_of_order(valid: DataFrame, num_buckets: int | None = None) -> DataFrame:
         carry_window,
         join_on,
         local_window,
+        whole,
     )
+    from fleet_health.sources.storage import cut_lineage
 
     keys = ["MID"]
     order = [F.col(c).asc() for c in ARRIVAL]
     b = assign_buckets(valid.select("MID", "timestamp", *ARRIVAL), keys, order, num_buckets)
     w = local_window(keys, order)
-    local = b.withColumn("_prior_max", F.max("timestamp").over(before(w)))
-    summary = local.groupBy(BUCKET, *keys).agg(F.max("timestamp").alias("_bucket_max"))
+    local = (
+        b.withColumn("_prior_max", F.max("timestamp").over(before(w)))
+        .withColumn("_lrn", F.row_number().over(w))
+        .withColumn("_bucket_max", F.max("timestamp").over(whole(w)))
+    )
+    local = cut_lineage(local)
+    summary = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_bucket_max")
     carried = summary.withColumn(
         "_carry_max", F.max("_bucket_max").over(before(carry_window(keys)))
     ).drop("_bucket_max")

@@ -33,7 +33,9 @@ from fleet_health.operators.ordered import (
     join_on,
     local_window,
     upto,
+    whole,
 )
+from fleet_health.sources.storage import cut_lineage
 
 INDEX_NUMBER = "_c0_number"
 RUL_NUMBER = "_rul_number"
@@ -75,13 +77,16 @@ def _scan(df: DataFrame, rul: Column, min_jump: float, num_buckets: int | None):
         .withColumn("_lprev", F.lag(r).over(w))
         .withColumn("_lflag", reset_flag(r, F.col("_lprev"), min_jump))
     )
-    local = local.withColumn("_lcum", F.sum("_lflag").over(upto(w)))
-    summary = local.groupBy(BUCKET, *keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by(F.struct(r.alias("v")), F.col("_lrn")).alias("_first"),
-        F.max_by(F.struct(r.alias("v")), F.col("_lrn")).alias("_last"),
-        F.sum("_lflag").alias("_flags"),
+    full = whole(w)
+    local = (
+        local.withColumn("_lcum", F.sum("_lflag").over(upto(w)))
+        .withColumn("_n", F.count(F.lit(1)).over(full))
+        .withColumn("_first", F.first(F.struct(r.alias("v"))).over(full))
+        .withColumn("_last", F.last(F.struct(r.alias("v"))).over(full))
+        .withColumn("_flags", F.sum("_lflag").over(full))
     )
+    local = cut_lineage(local)
+    summary = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_n", "_first", "_last", "_flags")
     cw = carry_window(keys)
     summary = summary.withColumn("_carry", F.lag("_last").over(cw))
     summary = summary.withColumn(
@@ -140,6 +145,7 @@ def segment_runs(
     helpers = [
         BUCKET, INDEX_NUMBER, "_lrn", "_lprev", "_lflag", "_lcum",
         "_row_offset", "_reset_offset", "_edge_flag", "_carry_rul",
+        "_n", "_first", "_last", "_flags",
     ]
     out = out.drop(*helpers)
     if S.RUL in out.columns:

@@ -26,7 +26,9 @@ from fleet_health.operators.ordered import (
     carry_window,
     join_on,
     local_window,
+    whole,
 )
+from fleet_health.sources.storage import cut_lineage
 
 
 def accepted_commands(commands: DataFrame, num_buckets: int | None = None) -> DataFrame:
@@ -40,8 +42,13 @@ def accepted_commands(commands: DataFrame, num_buckets: int | None = None) -> Da
     order = [F.col("command_offset").asc()]
     b = assign_buckets(keyed, keys, order, num_buckets)
     w = local_window(keys, order)
-    local = b.withColumn("_lrn", F.row_number().over(w)).withColumn("_prev_local", F.lag("cmd").over(w))
-    last = local.groupBy(BUCKET, *keys).agg(F.max_by("cmd", "command_offset").alias("_last_cmd"))
+    local = (
+        b.withColumn("_lrn", F.row_number().over(w))
+        .withColumn("_prev_local", F.lag("cmd").over(w))
+        .withColumn("_last_cmd", F.last("cmd").over(whole(w)))
+    )
+    local = cut_lineage(local)
+    last = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_last_cmd")
     carried = last.withColumn("_carry_cmd", F.lag("_last_cmd").over(carry_window(keys))).drop("_last_cmd")
     joined = join_on(local, carried, [BUCKET, *keys])
     prev = F.when(F.col("_lrn") == 1, F.col("_carry_cmd")).otherwise(F.col("_prev_local"))
@@ -49,7 +56,7 @@ def accepted_commands(commands: DataFrame, num_buckets: int | None = None) -> Da
         (F.col("cmd") == "start") & (prev.isNull() | (prev != "start"))
     ) | ((F.col("cmd") == "stop") & (prev == "start"))
     return joined.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop(
-        BUCKET, "_lrn", "_prev_local", "_carry_cmd"
+        BUCKET, "_lrn", "_prev_local", "_carry_cmd", "_last_cmd"
     )
 
 

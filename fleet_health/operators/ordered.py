@@ -7,20 +7,22 @@ all rows, so the jobs here use a two-level scan instead:
 1. ``assign_buckets`` range-partitions the rows by (key, order) into
    contiguous buckets.  A hot key spans many buckets; a bucket holds a bounded
    share of the rows whatever the key distribution.  The bucket number is the
-   range partition the row landed in.  Spark seeds the range sampler per
-   exchange, and the two branches below prune different columns, so they
-   would not share one exchange; the bucketed rows are therefore written
-   once as a reliable checkpoint in the shared checkpoint folder.  Both
-   branches read that copy, and it survives the loss of executors.
+   range partition the row landed in.
 2. Row-level work (row numbers, previous values, running sums) runs in a
-   window over (bucket, key): a bounded group per task.
-3. Each (bucket, key) reduces to a one-row summary.  The summary table has at
-   most ``buckets + keys`` rows and the hot key contributes at most
-   ``buckets`` of them, so a window over it by key is cheap.
-4. The carried-in values (row offset, value before the bucket, running
-   totals) are joined back on (bucket, key).  The big side is already
-   hash-partitioned and sorted on those columns by step 2, so the join adds
-   no exchange or sort on it.
+   window over (bucket, key): a bounded group per task.  The same window
+   also computes each (bucket, key)'s summary (row count, first and last
+   values, totals) over its whole frame.
+3. The local result is written once as a reliable checkpoint in the shared
+   checkpoint folder.  Spark seeds the range sampler per exchange, so two
+   plan branches that each re-ran the exchange could disagree about bucket
+   edges; both branches below read the one materialised copy instead, and it
+   survives the loss of executors.
+4. One row per (bucket, key) -- the row with local number 1 -- forms the
+   summary table: at most ``buckets + keys`` rows, of which the hot key
+   contributes at most ``buckets``.  A window over it by key computes the
+   carried-in values (row offset, value before the bucket, running totals),
+   which are joined back on (bucket, key); adaptive execution broadcasts
+   that small side.
 """
 
 from __future__ import annotations
@@ -46,10 +48,14 @@ def assign_buckets(
     order: Sequence[Column],
     num_buckets: int | None = None,
 ) -> DataFrame:
-    """Range-partition by (keys, order) and tag each row with its bucket number."""
+    """Range-partition by (keys, order) and tag each row with its bucket number.
+
+    Callers compute their local windows on the result and then materialise
+    them with ``cut_lineage`` before using the rows in more than one branch.
+    """
     n = num_buckets or default_buckets(df)
     ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order)
-    return cut_lineage(ranged.withColumn(BUCKET, F.spark_partition_id()))
+    return ranged.withColumn(BUCKET, F.spark_partition_id())
 
 
 def local_window(keys: Sequence[str], order: Sequence[Column]):
@@ -67,6 +73,11 @@ def before(w):
     return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(w):
+    """Frame of every row of the window partition."""
+    return w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def upto(w):
     """Frame of all rows up to and including the current one."""
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,14 +107,17 @@ def global_row_number(
     """
     b = assign_buckets(df, keys, order, num_buckets)
     w = local_window(keys, order)
-    local = b.withColumn("_lrn", F.row_number().over(w))
-    summary = local.groupBy(BUCKET, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    local = b.withColumn("_lrn", F.row_number().over(w)).withColumn(
+        "_n", F.count(F.lit(1)).over(whole(w))
+    )
+    local = cut_lineage(local)
+    summary = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_n")
     offsets = summary.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before(carry_window(keys))), F.lit(0))
     ).drop("_n")
     out = join_on(local, offsets, [BUCKET, *keys])
     out = out.withColumn(name, (F.col("_offset") + F.col("_lrn")).cast("long"))
-    return out.drop(BUCKET, "_lrn", "_offset")
+    return out.drop(BUCKET, "_lrn", "_offset", "_n")
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from fleet_health import schema as S
 from fleet_health.functions.columns import status_label
 
+# Execution settings for tree ensembles: more nodes split per pass over the
+# data and cached node ids, so deep trees need fewer distributed passes.
+TREE_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
 RUL_PREDICTION = "rul_pred"
 FAILURE_PREDICTION = "failure_pred"
 
@@ -57,7 +61,7 @@ def rul_estimator(algo: str, features_col: str, label: str = S.HOURS, seed: int
     if algo == "linear":
         return LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal", **common, **params)
     if algo == "forest":
-        opts = {"numTrees": 50, "maxDepth": 12, "seed": seed, **params}
+        opts = {"numTrees": 50, "maxDepth": 12, "seed": seed, **TREE_SPEED, **params}
         return RandomForestRegressor(**common, **opts)
     if algo == "gbt":
         opts = {
@@ -95,7 +99,7 @@ def fit_failure(
     **params,
 ) -> PipelineModel:
     """Fit assembler, scaler and a random-forest classifier of failure within the horizon."""
-    opts = {"numTrees": 50, "maxDepth": 12, "seed": seed, **params}
+    opts = {"numTrees": 50, "maxDepth": 12, "seed": seed, **TREE_SPEED, **params}
     clf = RandomForestClassifier(
         featuresCol="failure_features",
         labelCol=label,

@@ -105,7 +105,11 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write.mode("overwrite").parquet(f"{out}/prepared")
     published = spark.read.parquet(f"{out}/prepared")
     T.export_csv(published, f"{out}/prepared_csv")
-    H.count_resets(history(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/resets")
+    # Runs are numbered M1..Mk per file, so k - 1 resets; read from the published copy.
+    resets = published.groupBy(S.SOURCE).agg(
+        (F.count_distinct(S.MACHINE_ID) - 1).cast("long").alias("flag_count")
+    )
+    resets.write.mode("overwrite").parquet(f"{out}/resets")
     return published
 
 
@@ -185,7 +189,7 @@ def renumber_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model feature columns of the prepared table, by position."""
-    names = H.feature_columns(prepared(spark, data_dir))
+    names = H.feature_columns(prepared_numbers(spark, data_dir))
     return spark.createDataFrame(list(enumerate(names, start=1)), "position int, name string")
 
 

@@ -50,22 +50,25 @@ def split_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage of training preparation, in one pass per stage table."""
-    raw = history(spark, data_dir)
-    numbers = H.prepare_rows(raw)
+    """Row counts at each stage of training preparation.
+
+    Input and complete rows come from one pass over the prepared rows (the
+    prepared table has one row per input row); capped, train and test from
+    one pass over the capped rows.
+    """
+    numbers = H.prepare_rows(history(spark, data_dir))
+    ok = H.complete_condition([*S.SENSORS, S.HOURS, S.FAILURE_LABEL])
+    first = numbers.agg(F.count(F.lit(1)).alias("input"), F.count_if(ok).alias("complete")).first()
     complete = H.drop_incomplete(numbers, [*S.SENSORS, S.HOURS, S.FAILURE_LABEL])
-    capped = SP.split_rows(SP.cap_rows(complete, CAP))
-    first = raw.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    comp = complete.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    sides = capped.agg(
+    sides = SP.split_rows(SP.cap_rows(complete, CAP)).agg(
         F.count(F.lit(1)).alias("capped"),
         F.count_if(F.col("split") == "train").alias("train"),
         F.count_if(F.col("split") == "test").alias("test"),
     ).first()
     rows = [
-        ("input", first),
-        ("prepared", first),
-        ("complete", comp),
+        ("input", first["input"]),
+        ("prepared", first["input"]),
+        ("complete", first["complete"]),
         ("capped", sides["capped"]),
         ("train", sides["train"]),
         ("test", sides["test"]),

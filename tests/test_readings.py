@@ -121,3 +121,12 @@ def test_backfill_slices_lines_in_range(spark):
     msgs = R.backfill_messages(spark.createDataFrame(rows)).collect()
     assert all(m["key"] == b"9" for m in msgs)
     assert S.SENSORS[0] in msgs[0]["value"].decode()
+
+
+def test_motor_registry_matches_reference_sql(spark, data_root):
+    from compare import assert_same
+    from fleet_health.plans import readings as plans
+    from fleet_health.plans.readings_sql import MOTOR_REGISTRY_SQL
+
+    for folder in (f"{data_root}/sf0.01", f"{data_root}/sf0.001"):
+        assert_same(plans.motor_registry(spark, folder), folder, MOTOR_REGISTRY_SQL)

@@ -9,7 +9,6 @@ columns.  The Kafka path needs the connector on the classpath.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +28,21 @@ class KafkaTopic:
 Topic = KafkaTopic | str
 
 
-def _file_source(path: str) -> tuple[str, dict[str, str]]:
-    """Folder and options that make a file stream read exactly one Parquet file or folder."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def _file_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and options that make a file stream read exactly one Parquet file or folder.
+
+    A streaming file source watches a folder; a single table file is read by
+    watching its folder with a filter on its name.
+    """
+    if "*" not in path and _is_file(spark, path):
         folder, name = path.rsplit("/", 1)
         return folder, {"pathGlobFilter": name}
     return path, {}
@@ -72,7 +83,7 @@ def stream_messages(
             .option("failOnDataLoss", "false")
             .load()
         )
-    folder, opts = _file_source(source)
+    folder, opts = _file_source(spark, source)
     reader = spark.readStream.schema(S.ENVELOPE).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

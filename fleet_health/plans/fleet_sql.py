@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fleet monitor jobs.
+"""Check SQL (DuckDB dialect) for the fleet monitor jobs.
 
 Views are named after the tables.  The prediction envelope's ``value`` is
 decoded with DuckDB's JSON functions, independently of Spark's

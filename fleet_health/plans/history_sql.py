@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history jobs whose results SQL states exactly.
+"""Check SQL (DuckDB dialect) for the history jobs whose results SQL states exactly.
 
 The SQL reads the fleet tables as views named after them and serves as an
 independent check of the Spark plans, which compute the same results with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the motor command jobs."""
+"""Check SQL (DuckDB dialect) for the motor command jobs."""
 
 # Registry of motors: a command is accepted when the motor's previous command
 # was of the other kind (for a start, also when there is none).

@@ -137,6 +137,6 @@ def test_join_predictions_multiplies_duplicate_keys(spark):
         ("join_predictions", SQL.JOIN_PREDICTIONS_SQL),
     ],
 )
-def test_fleet_jobs_match_reference_sql(spark, data_root, name, sql):
+def test_fleet_jobs_match_check_sql(spark, data_root, name, sql):
     folder = f"{data_root}/sf0.01"
     assert_same(getattr(plans, name)(spark, folder), folder, sql)

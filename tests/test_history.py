@@ -134,7 +134,7 @@ def test_renumber_sensors_renames_every_given_column(spark):
     "name",
     ["number_rows", "previous_rul", "flag_resets", "segment_runs", "run_boundaries", "count_resets", "run_profile", "label_failure"],
 )
-def test_history_jobs_match_reference_sql(spark, data_root, name):
+def test_history_jobs_match_check_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.01"
     sql = getattr(SQL, f"{name.upper()}_SQL")
     assert_same(getattr(plans, name)(spark, folder), folder, sql)

@@ -108,3 +108,27 @@ SELECT c.source, c._c0, CAST(c.h AS BIGINT) AS h
 FROM complete c JOIN ranked USING (k)
 WHERE ranked.r <= 100000
 """
+
+
+def _split_by_run_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    values = [f"TRY_CAST(trim({s}) AS DOUBLE)" for s in [*SENSORS, "rul"]]
+    ok = " AND ".join(f"{v} IS NOT NULL AND NOT isnan({v})" for v in values)
+    return (
+        _SERIES.replace(
+            "TRY_CAST(trim(rul) AS DOUBLE) AS rul,",
+            f"TRY_CAST(trim(rul) AS DOUBLE) AS rul, ({ok}) AS complete,",
+        )
+        + """
+SELECT source, 'M' || CAST(machine_group AS VARCHAR) AS machine_id,
+       CASE WHEN CAST(('0x' || substr(md5('74:' || source || '#M' || CAST(machine_group AS VARCHAR)), 1, 8))
+                      AS UBIGINT) % 100 < 80 THEN 'train' ELSE 'test' END AS split,
+       count(*) AS rows
+FROM runs WHERE complete GROUP BY source, machine_group
+"""
+    )
+
+
+# Complete rows per run, each run on the side its seeded run-key hash picks.
+SPLIT_BY_RUN_SQL = _split_by_run_sql()

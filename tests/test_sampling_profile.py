@@ -84,3 +84,14 @@ def test_quantiles_within_rank_error(spark):
     assert r["n"] == 1000
     for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
         assert abs(q - p * 1000) <= 10
+
+
+def test_split_jobs_match_check_sql(spark, data_root):
+    from compare import assert_same
+    from fleet_health.plans import history_sql as SQL
+    from fleet_health.plans import training
+
+    folder = f"{data_root}/sf0.01"
+    assert_same(training.split_by_run(spark, folder), folder, SQL.SPLIT_BY_RUN_SQL)
+    assert_same(training.split_rows(spark, folder), folder, SQL.SPLIT_ROWS_SQL)
+    assert_same(training.cap_rows(spark, folder), folder, SQL.CAP_ROWS_SQL)

@@ -26,7 +26,17 @@ from fleet_health.functions.payloads import (
     prediction_struct,
     rul_number,
 )
-from fleet_health.operators.ordered import global_row_number
+from fleet_health.operators.ordered import (
+    BUCKET,
+    assign_buckets,
+    before,
+    carry_window,
+    global_row_number,
+    join_on,
+    local_window,
+    whole,
+)
+from fleet_health.sources.storage import cut_lineage
 
 ARRIVAL = ["arrival_ts", "partition", "offset"]
 STATE_COLUMNS = ["MID", "rul", "status", "original_status", "timestamp", "messages", "last_arrival"]
@@ -298,17 +308,6 @@ def out_of_order(valid: DataFrame, num_buckets: int | None = None) -> DataFrame:
     maximum is a two-level scan (see ``ordered``), so a machine with a third
     of all messages is split across many tasks.
     """
-    from fleet_health.operators.ordered import (
-        BUCKET,
-        assign_buckets,
-        before,
-        carry_window,
-        join_on,
-        local_window,
-        whole,
-    )
-    from fleet_health.sources.storage import cut_lineage
-
     keys = ["MID"]
     order = [F.col(c).asc() for c in ARRIVAL]
     b = assign_buckets(valid.select("MID", "timestamp", *ARRIVAL), keys, order, num_buckets)

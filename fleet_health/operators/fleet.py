@@ -340,12 +340,17 @@ def join_predictions(status: DataFrame, rul: DataFrame) -> DataFrame:
     """Inner join of a status table and a RUL table on trimmed MID and timestamp.
 
     Plain join semantics: a null key matches nothing and a key present k
-    times on each side gives k * k rows.
+    times on each side gives k * k rows.  Each side is first reduced to its
+    distinct (key, value) pairs with a count (a partial aggregate, so a key
+    repeated thousands of times is counted where it lies); only those pairs
+    are shuffled and joined, and the k * k output rows are generated after
+    the join from the two counts.
     """
-    s = status.select(
-        F.trim(F.col("MID")).alias("MID"), F.trim(F.col("timestamp")).alias("timestamp"), "status_label"
-    )
-    r = rul.select(
-        F.trim(F.col("MID")).alias("MID"), F.trim(F.col("timestamp")).alias("timestamp"), "rul_pred"
-    )
-    return s.join(r, ["MID", "timestamp"], "inner").select("MID", "timestamp", "status_label", "rul_pred")
+    keys = [F.trim(F.col("MID")).alias("MID"), F.trim(F.col("timestamp")).alias("timestamp")]
+    s = status.select(*keys, "status_label").where(F.col("MID").isNotNull() & F.col("timestamp").isNotNull())
+    r = rul.select(*keys, "rul_pred").where(F.col("MID").isNotNull() & F.col("timestamp").isNotNull())
+    s = s.groupBy("MID", "timestamp", "status_label").agg(F.count(F.lit(1)).alias("_ns"))
+    r = r.groupBy("MID", "timestamp", "rul_pred").agg(F.count(F.lit(1)).alias("_nr"))
+    pairs = s.join(r, ["MID", "timestamp"], "inner")
+    copies = F.sequence(F.lit(1), (F.col("_ns") * F.col("_nr")).cast("int"))
+    return pairs.select("MID", "timestamp", "status_label", "rul_pred", F.explode(copies).alias("_copy")).drop("_copy")

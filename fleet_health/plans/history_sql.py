@@ -132,3 +132,109 @@ FROM runs WHERE complete GROUP BY source, machine_group
 
 # Complete rows per run, each run on the side its seeded run-key hash picks.
 SPLIT_BY_RUN_SQL = _split_by_run_sql()
+
+
+def _num3(col: str) -> str:
+    """Text cell to a number rounded half-up to 3 places, exactly as decimal text rounds."""
+    return (
+        f"CASE WHEN lower(trim({col})) = 'nan' THEN 'NaN'::DOUBLE "
+        f"ELSE CAST(round(TRY_CAST(trim({col}) AS DECIMAL(38, 12)), 3) AS DOUBLE) END"
+    )
+
+
+def _label() -> str:
+    return (
+        "CASE WHEN TRY_CAST(trim(rul) AS DOUBLE) < 24 AND NOT isnan(TRY_CAST(trim(rul) AS DOUBLE)) "
+        "THEN 1.0 ELSE 0.0 END"
+    )
+
+
+def _prepared_select() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ",\n       ".join(f"{_num3(s)} AS {s}" for s in SENSORS)
+    return (
+        f"SELECT source, _c0, timestamp,\n       {cols},\n       {_num3('rul')} AS hours_remaining_healthy,\n"
+        f"       {_label()} AS machine_failure_in_24hrs\nFROM sensor_history"
+    )
+
+
+def _complete_where() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = [*SENSORS, "hours_remaining_healthy", "machine_failure_in_24hrs"]
+    return " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols)
+
+
+def _clean_numeric_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ",\n       ".join(f"{_num3(s)} AS {s}" for s in [*SENSORS, "rul"])
+    return f"SELECT source, _c0, timestamp,\n       {cols}\nFROM sensor_history"
+
+
+def _training_view_sql(complete_only: bool) -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ", ".join([*SENSORS, "hours_remaining_healthy", "machine_failure_in_24hrs"])
+    where = f" WHERE {_complete_where()}" if complete_only else ""
+    return f"WITH prepared AS (\n{_prepared_select()}\n)\nSELECT {cols} FROM prepared{where}"
+
+
+def _long_sensors() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ", ".join(SENSORS)
+    return (
+        f"WITH prepared AS (\n{_prepared_select()}\n), flagged AS (\n"
+        f"  SELECT *, ({_complete_where()}) AS complete FROM prepared\n"
+        f"), long AS (\n"
+        f"  UNPIVOT flagged ON {cols} INTO NAME sensor VALUE x\n"
+        f")\n"
+    )
+
+
+def _skew_sql() -> str:
+    return _long_sensors() + """
+, finite AS (
+  SELECT sensor, x, avg(x) OVER (PARTITION BY sensor) AS mu FROM long WHERE NOT isnan(x)
+), moments AS (
+  SELECT sensor, count(*) AS n, avg(pow(x - mu, 2)) AS m2, avg(pow(x - mu, 3)) AS m3,
+         min(x) = max(x) AS flat
+  FROM finite GROUP BY sensor
+)
+"""
+
+
+SKEW_PROFILE_SQL = _skew_sql() + """
+SELECT sensor, n, CASE WHEN flat THEN NULL ELSE m3 / pow(m2, 1.5) END AS skewness,
+       COALESCE(CASE WHEN flat THEN NULL ELSE m3 / pow(m2, 1.5) END > 1, false) AS skewed
+FROM moments
+"""
+
+_CORRELATION = """
+, pairs AS (
+  SELECT sensor, x, hours_remaining_healthy AS y FROM long WHERE complete
+), corr AS (
+  SELECT sensor,
+         CASE WHEN count(*) < 2 OR min(x) = max(x) OR min(y) = max(y) THEN NULL
+              ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS correlation
+  FROM pairs GROUP BY sensor
+)
+"""
+
+TARGET_CORRELATIONS_SQL = _long_sensors() + _CORRELATION + """
+SELECT s.sensor, c.correlation
+FROM (SELECT DISTINCT sensor FROM long) s LEFT JOIN corr c USING (sensor)
+"""
+
+PROFILE_PREPARED_HISTORY_SQL = _skew_sql() + _CORRELATION + """
+SELECT m.sensor, CASE WHEN flat THEN NULL ELSE m3 / pow(m2, 1.5) END AS skewness,
+       COALESCE(CASE WHEN flat THEN NULL ELSE m3 / pow(m2, 1.5) END > 1, false) AS skewed,
+       c.correlation
+FROM moments m LEFT JOIN corr c USING (sensor)
+"""
+
+CLEAN_NUMERIC_SQL = _clean_numeric_sql()
+TRAINING_VIEW_SQL = _training_view_sql(False)
+DROP_INCOMPLETE_SQL = _training_view_sql(True)

@@ -132,7 +132,11 @@ def test_renumber_sensors_renames_every_given_column(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["number_rows", "previous_rul", "flag_resets", "segment_runs", "run_boundaries", "count_resets", "run_profile", "label_failure"],
+    [
+        "number_rows", "previous_rul", "flag_resets", "segment_runs", "run_boundaries", "count_resets",
+        "run_profile", "label_failure", "clean_numeric", "training_view", "drop_incomplete",
+        "skew_profile", "target_correlations", "profile_prepared_history",
+    ],
 )
 def test_history_jobs_match_check_sql(spark, data_root, name):
     folder = f"{data_root}/sf0.01"

@@ -148,3 +148,14 @@ FROM valid
 ORDER BY arrival_ts DESC, "partition" DESC, "offset" DESC
 LIMIT 1000
 """
+
+FLEET_SUMMARY_SQL = _DECODED + """
+SELECT count(*) AS machines,
+       count(*) FILTER (WHERE status = 'critical') AS critical,
+       count(*) FILTER (WHERE status = 'warning') AS warning,
+       count(*) FILTER (WHERE status = 'normal') AS normal,
+       COALESCE(sum(messages), 0) AS messages,
+       max(last_arrival) AS last_arrival,
+       COALESCE(strftime(max(last_arrival), '%H:%M:%S'), 'Never') AS last_update
+FROM banded
+"""

@@ -238,3 +238,37 @@ FROM moments m LEFT JOIN corr c USING (sensor)
 CLEAN_NUMERIC_SQL = _clean_numeric_sql()
 TRAINING_VIEW_SQL = _training_view_sql(False)
 DROP_INCOMPLETE_SQL = _training_view_sql(True)
+
+RUL_CURVE_SQL = _SERIES.replace(
+    "TRY_CAST(trim(rul) AS DOUBLE) AS rul,",
+    "TRY_CAST(trim(rul) AS DOUBLE) AS rul, "
+    "CASE WHEN lower(trim(rul)) = 'nan' THEN 'NaN'::DOUBLE "
+    "ELSE CAST(round_even(TRY_CAST(trim(rul) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS hours,",
+) + """
+SELECT source, row_num AS position, 'M' || CAST(machine_group AS VARCHAR) AS machine_id, hours FROM runs
+"""
+
+PREVIEW_SQL = _SERIES.replace(
+    "TRY_CAST(trim(rul) AS DOUBLE) AS rul,",
+    f"TRY_CAST(trim(rul) AS DOUBLE) AS rul, {_num3('rul')} AS hours_remaining_healthy,",
+) + """
+SELECT CAST(row_number() OVER (ORDER BY source, row_num) AS INTEGER) AS rank,
+       source, _c0, timestamp, hours_remaining_healthy, 'M' || CAST(machine_group AS VARCHAR) AS machine_id
+FROM runs
+ORDER BY source, row_num
+LIMIT 5
+"""
+
+ROW_COUNTS_SQL = _complete_prefix() + """
+, ranked AS (
+  SELECT k, row_number() OVER (ORDER BY h, k) AS r FROM (SELECT DISTINCT k, h FROM complete)
+), capped AS (
+  SELECT c.* FROM complete c JOIN ranked USING (k) WHERE ranked.r <= 100000
+)
+SELECT 'input' AS stage, count(*) AS rows FROM sensor_history
+UNION ALL SELECT 'prepared', count(*) FROM sensor_history
+UNION ALL SELECT 'complete', count(*) FROM complete
+UNION ALL SELECT 'capped', count(*) FROM capped
+UNION ALL SELECT 'train', count(*) FILTER (WHERE h % 100 < 80) FROM capped
+UNION ALL SELECT 'test', count(*) FILTER (WHERE h % 100 >= 80) FROM capped
+"""

@@ -25,3 +25,111 @@ SELECT motor_id,
        starts
 FROM agg WHERE starts > 0
 """
+
+
+def _sensor_value(name: str) -> str:
+    path = f"'$.{name}'"
+    return (
+        f"CASE WHEN json_type(s, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
+        f"THEN CAST(json_extract(s, {path}) AS DOUBLE) "
+        f"WHEN json_extract_string(s, {path}) = '__nan_token__' THEN 'NaN'::DOUBLE END AS {name}"
+    )
+
+
+def _decoded_readings() -> str:
+    """Reading payloads decoded with DuckDB's JSON functions.
+
+    Standard JSON has no NaN; the payloads use a bare NaN token, which is
+    swapped for a marker string before parsing and read back as NaN.
+    """
+    from fleet_health.schema import SENSORS
+
+    sensors = ",\n         ".join(_sensor_value(s) for s in SENSORS)
+    return f"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp" AS arrival_ts, key,
+         regexp_replace(decode(value), ':\\s*NaN(\\s*[,}}])', ': "__nan_token__"\\1', 'g') AS t
+  FROM reading_messages
+), parsed AS (
+  SELECT *, CASE WHEN json_valid(t) THEN t END AS v FROM raw
+), obj AS (
+  SELECT "partition", "offset", arrival_ts, key,
+         COALESCE(json_type(v) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(v) = 'OBJECT' THEN v END AS s
+  FROM parsed
+), decoded AS (
+  SELECT "partition", "offset", arrival_ts, key, is_object,
+         json_extract_string(s, '$.MID') AS MID,
+         CASE WHEN json_type(s, '$.seq_id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(s, '$.seq_id') AS BIGINT) END AS seq_id,
+         json_extract_string(s, '$.timestamp') AS timestamp,
+         {sensors}
+  FROM obj
+)
+"""
+
+
+def _columns(expr_for) -> str:
+    from fleet_health.schema import SENSORS
+
+    return ", ".join(expr_for(s) for s in SENSORS)
+
+
+DECODE_READINGS_SQL = _decoded_readings() + f"""
+SELECT "partition", "offset", MID, seq_id, timestamp, {_columns(lambda s: s)} FROM decoded
+"""
+
+FILL_MISSING_SQL = _decoded_readings() + f"""
+SELECT "partition", "offset", MID,
+       {_columns(lambda s: f"CASE WHEN {s} IS NULL OR isnan({s}) THEN 0.0 ELSE {s} END AS {s}")}
+FROM decoded
+"""
+
+NORMALIZE_KEYS_SQL = _decoded_readings() + """
+SELECT "partition", "offset", trim(MID, ' ') AS MID, trim(timestamp, ' ') AS timestamp FROM decoded
+"""
+
+PARSE_EVENT_TIME_SQL = _decoded_readings() + """
+SELECT "partition", "offset", timestamp,
+       CASE WHEN regexp_full_match(trim(timestamp, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(trim(timestamp, ' '), '%Y-%m-%d %H:%M:%S') END AS timestamp_ts
+FROM decoded
+"""
+
+AUDIT_MESSAGES_SQL = _decoded_readings() + """
+SELECT "partition", "offset", arrival_ts, decode(key) AS key, MID, seq_id,
+       (NOT is_object OR MID IS NULL OR seq_id IS NULL) AS bad
+FROM decoded
+"""
+
+READING_SEQUENCE_GAPS_SQL = _decoded_readings() + """
+, pairs AS (
+  SELECT DISTINCT trim(MID, ' ') AS MID, seq_id FROM decoded WHERE MID IS NOT NULL AND seq_id IS NOT NULL
+), nexts AS (
+  SELECT MID, seq_id AS a, lead(seq_id) OVER (PARTITION BY MID ORDER BY seq_id) AS b FROM pairs
+)
+SELECT MID, a + 1 AS from_seq, b - 1 AS to_seq, b - a - 1 AS missing FROM nexts WHERE b > a + 1
+"""
+
+
+def _backfill_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ",\n       ".join(f"TRY_CAST(trim(h.{s}) AS DOUBLE) AS {s}" for s in SENSORS)
+    return f"""
+WITH lines AS (
+  SELECT *, row_number() OVER (PARTITION BY source
+                               ORDER BY timestamp ASC NULLS FIRST, TRY_CAST(_c0 AS BIGINT)) AS line
+  FROM sensor_history
+), requests AS (
+  SELECT DISTINCT trim(motor_id, ' ') AS MID, csv_file, start_line, end_line
+  FROM motor_commands WHERE cmd = 'start'
+)
+SELECT r.MID, h.line AS seq_id, h.timestamp,
+       {cols}
+FROM requests r JOIN lines h ON h.source = r.csv_file AND h.line BETWEEN r.start_line AND r.end_line
+"""
+
+
+# Every requested history slice as reading rows: one row per existing line in range.
+BACKFILL_READINGS_SQL = _backfill_sql()

@@ -135,6 +135,7 @@ def test_join_predictions_multiplies_duplicate_keys(spark):
         ("pick_trend_machines", SQL.PICK_TREND_MACHINES_SQL),
         ("out_of_order_predictions", SQL.OUT_OF_ORDER_PREDICTIONS_SQL),
         ("join_predictions", SQL.JOIN_PREDICTIONS_SQL),
+        ("fleet_summary", SQL.FLEET_SUMMARY_SQL),
     ],
 )
 def test_fleet_jobs_match_check_sql(spark, data_root, name, sql):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fleet_health import schema as S
@@ -130,3 +132,17 @@ def test_motor_registry_matches_reference_sql(spark, data_root):
 
     for folder in (f"{data_root}/sf0.01", f"{data_root}/sf0.001"):
         assert_same(plans.motor_registry(spark, folder), folder, MOTOR_REGISTRY_SQL)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["decode_readings", "fill_missing", "normalize_keys", "parse_event_time", "audit_messages",
+     "reading_sequence_gaps", "backfill_readings"],
+)
+def test_reading_jobs_match_check_sql(spark, data_root, name):
+    from compare import assert_same
+    from fleet_health.plans import readings as plans
+    from fleet_health.plans import readings_sql as SQL
+
+    folder = f"{data_root}/sf0.01"
+    assert_same(getattr(plans, name)(spark, folder), folder, getattr(SQL, f"{name.upper()}_SQL"))

@@ -272,3 +272,80 @@ UNION ALL SELECT 'capped', count(*) FROM capped
 UNION ALL SELECT 'train', count(*) FILTER (WHERE h % 100 < 80) FROM capped
 UNION ALL SELECT 'test', count(*) FILTER (WHERE h % 100 >= 80) FROM capped
 """
+
+
+def _prepared_with_runs_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ",\n       ".join(f"{_num3(s)} AS {s}" for s in SENSORS)
+    return f"""
+WITH series AS (
+  SELECT *, TRY_CAST(trim(rul) AS DOUBLE) AS rul_value,
+         row_number() OVER (PARTITION BY source
+                            ORDER BY timestamp ASC NULLS FIRST, TRY_CAST(_c0 AS BIGINT)) AS row_num
+  FROM sensor_history
+), flagged AS (
+  SELECT *, lag(rul_value) OVER (PARTITION BY source ORDER BY row_num) AS prev_value FROM series
+), runs AS (
+  SELECT *,
+         1 + sum(CASE WHEN rul_value - prev_value > 1 AND NOT isnan(rul_value - prev_value) THEN 1 ELSE 0 END)
+               OVER (PARTITION BY source ORDER BY row_num
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS machine_group
+  FROM flagged
+)
+SELECT source, _c0, timestamp,
+       {cols},
+       {_num3('rul')} AS hours_remaining_healthy,
+       'M' || CAST(machine_group AS VARCHAR) AS machine_id,
+       {_label()} AS machine_failure_in_24hrs
+FROM runs
+"""
+
+
+PREPARE_TRAINING_TABLE_SQL = _prepared_with_runs_sql()
+
+
+def _validate_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ", ".join(["source", "_c0", "timestamp", *SENSORS, "rul"])
+    return f"""
+WITH grouped AS (
+  SELECT {cols}, count(*) AS copies FROM sensor_history GROUP BY {cols}
+), checked AS (
+  SELECT source, _c0, copies,
+         timestamp IS NULL
+           OR NOT regexp_full_match(timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+           OR try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NULL AS bad_ts,
+         rul IS NULL OR NOT regexp_full_match(trim(rul, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AS bad_rul
+  FROM grouped
+)
+SELECT source, _c0, 'timestamp' AS reason FROM checked, range(copies) WHERE bad_ts
+UNION ALL
+SELECT source, _c0, 'rul' AS reason FROM checked, range(copies) WHERE bad_rul
+UNION ALL
+SELECT source, _c0, 'repeat' AS reason FROM checked, range(copies - 1)
+"""
+
+
+VALIDATE_HISTORY_SQL = _validate_sql()
+
+
+def _vector_sql(scaled: bool) -> str:
+    from fleet_health.schema import SENSORS
+
+    if not scaled:
+        items = ", ".join(SENSORS)
+        return f"WITH prepared AS (\n{_prepared_select()}\n)\nSELECT source, _c0, [{items}] AS features FROM prepared WHERE {_complete_where()}"
+    items = ", ".join(
+        f"CASE WHEN min({s}) OVER () = max({s}) OVER () THEN 0.0 ELSE {s} / stddev_samp({s}) OVER () END"
+        for s in SENSORS
+    )
+    return (
+        f"WITH prepared AS (\n{_prepared_select()}\n), complete AS (SELECT * FROM prepared WHERE {_complete_where()})\n"
+        f"SELECT source, _c0, [{items}] AS scaled FROM complete"
+    )
+
+
+ASSEMBLE_FEATURES_SQL = _vector_sql(False)
+SCALE_FEATURES_SQL = _vector_sql(True)

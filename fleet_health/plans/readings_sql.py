@@ -133,3 +133,12 @@ FROM requests r JOIN lines h ON h.source = r.csv_file AND h.line BETWEEN r.start
 
 # Every requested history slice as reading rows: one row per existing line in range.
 BACKFILL_READINGS_SQL = _backfill_sql()
+
+MOTOR_MESSAGE_RATES_SQL = _decoded_readings() + """
+SELECT trim(MID, ' ') AS MID,
+       to_timestamp(floor(epoch(arrival_ts) / 60) * 60) AS window_start,
+       count(*) AS messages,
+       count(DISTINCT seq_id) AS distinct_seq
+FROM decoded WHERE MID IS NOT NULL
+GROUP BY ALL
+"""

@@ -135,7 +135,8 @@ def test_renumber_sensors_renames_every_given_column(spark):
     [
         "number_rows", "previous_rul", "flag_resets", "segment_runs", "run_boundaries", "count_resets",
         "run_profile", "label_failure", "clean_numeric", "training_view", "drop_incomplete",
-        "skew_profile", "target_correlations", "profile_prepared_history",
+        "skew_profile", "target_correlations", "profile_prepared_history", "rul_curve", "preview",
+        "prepare_training_table", "validate_history",
     ],
 )
 def test_history_jobs_match_check_sql(spark, data_root, name):
@@ -150,3 +151,8 @@ def test_preview_shows_first_rows_in_order(spark, data_root):
     seg = plans.segment_runs(spark, folder).orderBy("source", "row_num").limit(5).collect()
     assert [r["_c0"] for r in got] == [r["_c0"] for r in seg]
     assert [r["machine_id"] for r in got] == [r["machine_id"] for r in seg]
+
+
+def test_csv_export_reads_back_the_prepared_table(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    assert_same(plans.export_prepared_csv(spark, folder), folder, SQL.PREPARE_TRAINING_TABLE_SQL)

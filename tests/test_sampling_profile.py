@@ -95,3 +95,14 @@ def test_split_jobs_match_check_sql(spark, data_root):
     assert_same(training.split_by_run(spark, folder), folder, SQL.SPLIT_BY_RUN_SQL)
     assert_same(training.split_rows(spark, folder), folder, SQL.SPLIT_ROWS_SQL)
     assert_same(training.cap_rows(spark, folder), folder, SQL.CAP_ROWS_SQL)
+
+
+def test_vectors_match_check_sql(spark, data_root):
+    from compare import assert_same
+    from fleet_health.plans import history_sql as SQL
+    from fleet_health.plans import training
+
+    folder = f"{data_root}/sf0.01"
+    assert_same(training.assemble_features(spark, folder), folder, SQL.ASSEMBLE_FEATURES_SQL)
+    assert_same(training.scale_features(spark, folder), folder, SQL.SCALE_FEATURES_SQL)
+    assert_same(training.row_counts(spark, folder), folder, SQL.ROW_COUNTS_SQL)

@@ -68,3 +68,14 @@ def test_message_rates_stream_counts_every_message(spark):
     want = J.message_rate_windows(env)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.agg(F.sum("messages")).first()[0] == 300
+
+
+def test_stream_jobs_match_check_sql(spark, data_root):
+    from compare import assert_same
+    from fleet_health.plans import fleet_sql, readings_sql, streams
+
+    folder = f"{data_root}/sf0.01"
+    assert_same(streams.motor_message_rates(spark, folder), folder, readings_sql.MOTOR_MESSAGE_RATES_SQL)
+    assert_same(streams.fleet_state_stream(spark, folder), folder, fleet_sql.LATEST_STATE_SQL)
+    assert_same(streams.fleet_counters_stream(spark, folder), folder, fleet_sql.FLEET_COUNTERS_SQL)
+    assert_same(streams.recent_history_stream(spark, folder), folder, fleet_sql.RECENT_HISTORY_SQL)

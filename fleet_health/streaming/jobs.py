@@ -24,6 +24,7 @@ from fleet_health.functions.payloads import prediction_json
 from fleet_health.operators import fleet as FL
 from fleet_health.operators import models as M
 from fleet_health.operators import readings as R
+from fleet_health.sources.messages import KafkaTopic, write_messages
 from fleet_health.sources.storage import list_children, path_exists
 
 
@@ -76,20 +77,26 @@ def start_scoring(
     messages: DataFrame,
     rul_model: PipelineModel,
     failure_model: PipelineModel,
-    sink: str,
+    sink: KafkaTopic | str,
     checkpoint: str,
     trigger: str = "5 seconds",
 ) -> StreamingQuery:
     """Score the reading stream and publish one JSON prediction per reading.
 
     Models are loaded by the caller once per query.  Empty micro-batches
-    write nothing; others write their predictions under the batch id.
+    write nothing.  A Kafka sink receives each batch's values through the
+    connector (a replayed batch is sent again: at least once); a folder sink
+    gets one Parquet folder per batch id, overwritten on replay, so it holds
+    every prediction exactly once.
     """
     plan = scored_predictions(messages, rul_model, failure_model)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if isinstance(sink, KafkaTopic):
+            write_messages(batch, sink)
+            return
         batch.select(F.col("value").cast("binary").alias("value")).write.mode("overwrite").parquet(
             _batch_dir(sink, batch_id)
         )

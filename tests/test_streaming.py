@@ -79,3 +79,34 @@ def test_stream_jobs_match_check_sql(spark, data_root):
     assert_same(streams.fleet_state_stream(spark, folder), folder, fleet_sql.LATEST_STATE_SQL)
     assert_same(streams.fleet_counters_stream(spark, folder), folder, fleet_sql.FLEET_COUNTERS_SQL)
     assert_same(streams.recent_history_stream(spark, folder), folder, fleet_sql.RECENT_HISTORY_SQL)
+
+
+def test_scoring_stream_equals_batch_scoring_across_restart(spark):
+    from fleet_health import schema as S
+    from fleet_health.operators import models as M
+
+    # Made-up readings and labels, just enough to fit two small models.
+    payloads = [
+        {"MID": f" m{i % 3} ", "seq_id": i, "timestamp": f"2025-04-02 10:{i % 60:02d}:00",
+         **{s: float((i * (k + 3)) % 17) for k, s in enumerate(S.SENSORS)}}
+        for i in range(60)
+    ] + ['{"MID": "x", "se', {"seq_id": 1, "timestamp": "t"}, {"MID": "m9", "timestamp": "None", "sensor_00": "1.5"}]
+    env = envelopes(spark, payloads)
+    train = spark.createDataFrame(
+        [tuple(float((i * (k + 3)) % 17) for k in range(len(S.SENSORS))) + (float(i % 40), float(i % 40 < 10)) for i in range(80)],
+        ", ".join(f"{s} double" for s in S.SENSORS) + ", hours_remaining_healthy double, machine_failure_in_24hrs double",
+    )
+    rul = M.fit_rul(train, S.SENSORS, "forest", numTrees=3, maxDepth=3)
+    fail = M.fit_failure(train, S.SENSORS, numTrees=3, maxDepth=3)
+    folder = tempfile.mkdtemp(prefix="fleet-topic-")
+    for i in range(3):
+        env.where(F.col("offset") % 3 == i).coalesce(1).write.parquet(f"{folder}/part={i}")
+    out = tempfile.mkdtemp(prefix="fleet-stream-")
+    for _ in range(2):
+        stream = MSG.stream_messages(spark, f"{folder}/*", max_files_per_trigger=1)
+        J.start_scoring(stream, rul, fail, f"{out}/p", f"{out}/ck", "availableNow").awaitTermination()
+    got = MSG.decoded_prediction_values(spark.read.parquet(f"{out}/p"))
+    want = MSG.decoded_prediction_values(J.scored_predictions(env, rul, fail))
+    assert got.count() == 61
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert got.where(F.col("MID") == "m0").count() == 20

@@ -156,6 +156,6 @@ SELECT count(*) AS machines,
        count(*) FILTER (WHERE status = 'normal') AS normal,
        COALESCE(sum(messages), 0) AS messages,
        max(last_arrival) AS last_arrival,
-       COALESCE(strftime(max(last_arrival), '%H:%M:%S'), 'Never') AS last_update
+       COALESCE(strftime(max(last_arrival) AT TIME ZONE 'UTC', '%H:%M:%S'), 'Never') AS last_update
 FROM banded
 """

@@ -20,7 +20,7 @@ from fleet_health.operators import history as H
 from fleet_health.operators import models as M
 from fleet_health.operators import readings as R
 from fleet_health.operators import sampling as SP
-from fleet_health.plans.history import complete_rows, history, prepared
+from fleet_health.plans.history import complete_rows, history
 from fleet_health.sources import messages as MSG
 from fleet_health.sources import tables as T
 from fleet_health.sources.storage import new_output_dir, path_exists, stable_output_dir
@@ -216,7 +216,9 @@ def saved_models(spark: SparkSession, data_dir: str):
 def score_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every prepared history row with both saved models and publish the predictions."""
     rul_model, fail_model = saved_models(spark, data_dir)
-    rows = H.fill_missing(prepared(spark, data_dir), S.SENSORS, 0.0)
+    # Scoring needs the cleaned sensors only, not the run ids, so the
+    # segmentation shuffles are skipped.
+    rows = H.fill_missing(H.prepare_rows(history(spark, data_dir)), S.SENSORS, 0.0)
     scored = M.score(rows.select(S.SOURCE, S.ROW_INDEX, *S.SENSORS), rul_model, fail_model)
     out = f"{new_output_dir(spark, 'score_history_batch')}/predictions"
     scored.select(S.SOURCE, S.ROW_INDEX, "status_label", "rul_pred").write.mode("overwrite").parquet(out)

@@ -25,6 +25,7 @@ from fleet_health.operators import fleet as FL
 from fleet_health.operators import models as M
 from fleet_health.operators import readings as R
 from fleet_health.sources.messages import KafkaTopic, write_messages
+from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import list_children, path_exists
 
 
@@ -123,16 +124,63 @@ def start_fleet_state(messages: DataFrame, snapshots: str, checkpoint: str, trig
     return _start(state_updates(messages), publish, checkpoint, trigger, "update")
 
 
-def read_fleet_state(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Current fleet state: per machine, the row from its most recent snapshot."""
-    ids = committed_batches(spark, snapshots)
-    if not ids:
-        return spark.createDataFrame([], FL_STATE_SCHEMA)
-    df = spark.read.parquet(*[_batch_dir(snapshots, i) for i in ids]).withColumn(
+def _snapshots_with_batch(spark: SparkSession, snapshots: str, ids: list[int]) -> DataFrame:
+    return spark.read.parquet(*[_batch_dir(snapshots, i) for i in ids]).withColumn(
         "_batch", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long")
     )
-    latest = df.groupBy("MID").agg(F.max_by(F.struct(*FL.STATE_COLUMNS), F.col("_batch")).alias("s"))
-    return latest.select("s.*")
+
+
+def _latest_per_machine(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("MID").agg(
+        F.max_by(F.struct(*FL.STATE_COLUMNS, "_batch"), F.col("_batch")).alias("s")
+    ).select("s.*")
+
+
+def read_fleet_state(spark: SparkSession, snapshots: str, compacted: str | None = None) -> DataFrame:
+    """Current fleet state: per machine, the row from its most recent snapshot.
+
+    With ``compacted`` (a table kept by ``compact_fleet_state``), only the
+    snapshots newer than the compacted ones are read, so the cost does not
+    grow with the age of the stream.
+    """
+    base, folded = _compacted(spark, compacted)
+    ids = [i for i in committed_batches(spark, snapshots) if i > folded]
+    parts = [base] if base is not None else []
+    if ids:
+        parts.append(_snapshots_with_batch(spark, snapshots, ids))
+    if not parts:
+        return spark.createDataFrame([], FL_STATE_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest_per_machine(rows).select(*FL.STATE_COLUMNS)
+
+
+def _compacted(spark: SparkSession, compacted: str | None):
+    if compacted is None:
+        return None, -1
+    table = VersionedTable(spark, compacted)
+    if table.latest() is None:
+        return None, -1
+    base = table.read()
+    folded = base.agg(F.max("_batch")).first()[0]
+    return base, (-1 if folded is None else folded)
+
+
+def compact_fleet_state(spark: SparkSession, snapshots: str, compacted: str) -> int | None:
+    """Fold the snapshots written since the last compaction into a versioned state table.
+
+    Keeps one row per machine with the batch id it came from; returns the
+    newest folded batch id (None when there was nothing to fold).  Safe to
+    run while the stream writes: only committed snapshots are folded.
+    """
+    base, folded = _compacted(spark, compacted)
+    ids = [i for i in committed_batches(spark, snapshots) if i > folded]
+    if not ids:
+        return None
+    rows = _snapshots_with_batch(spark, snapshots, ids)
+    if base is not None:
+        rows = base.unionByName(rows)
+    VersionedTable(spark, compacted).write(_latest_per_machine(rows))
+    return ids[-1]
 
 
 FL_STATE_SCHEMA = (
@@ -249,6 +297,7 @@ def read_message_rates(spark: SparkSession, sink: str, open_windows: DataFrame |
 
 __all__ = [
     "committed_batches",
+    "compact_fleet_state",
     "counter_updates",
     "message_rate_windows",
     "read_counters",

@@ -40,6 +40,20 @@ def test_fleet_state_stream_survives_restart(spark):
     assert len(J.committed_batches(spark, f"{out}/snap")) == 4
 
 
+def test_compacted_fleet_state_reads_the_same(spark):
+    folder, env = topic_folder(spark)
+    out = tempfile.mkdtemp(prefix="fleet-stream-")
+    want = FL.latest_state(FL.valid_predictions(FL.decode_predictions(env)))
+    stream = MSG.stream_messages(spark, f"{folder}/part=[01]", max_files_per_trigger=1)
+    J.start_fleet_state(stream, f"{out}/snap", f"{out}/ckpt", "availableNow").awaitTermination()
+    assert J.compact_fleet_state(spark, f"{out}/snap", f"{out}/compact") == 1
+    stream = MSG.stream_messages(spark, f"{folder}/*", max_files_per_trigger=1)
+    J.start_fleet_state(stream, f"{out}/snap2", f"{out}/ckpt2", "availableNow").awaitTermination()
+    assert J.compact_fleet_state(spark, f"{out}/snap", f"{out}/compact") is None
+    got = J.read_fleet_state(spark, f"{out}/snap2", f"{out}/compact")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_counters_and_recent_history_streams(spark):
     folder, env = topic_folder(spark)
     out = tempfile.mkdtemp(prefix="fleet-stream-")

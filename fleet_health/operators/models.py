@@ -161,6 +161,17 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def save_models(models: dict[str, PipelineModel], root: str) -> None:
+    """Save named pipelines (for example ``forest_rul`` and ``forest_failure``) under ``root``."""
+    for name, model in models.items():
+        save_model(model, f"{root.rstrip('/')}/{name}")
+
+
+def load_models(root: str, names: tuple[str, ...] = ("forest_rul", "forest_failure")) -> dict[str, PipelineModel]:
+    """Load named pipelines saved by ``save_models``; each is loaded once per call."""
+    return {name: load_model(f"{root.rstrip('/')}/{name}") for name in names}
+
+
 def score(readings: DataFrame, rul_model: PipelineModel, failure_model: PipelineModel) -> DataFrame:
     """Apply both models in one chained pass: adds ``status_label`` and ``rul_pred``.
 

@@ -135,6 +135,22 @@ def backfill_readings(
     )
 
 
+def slice_history(
+    numbered_history: DataFrame,
+    mid: str,
+    csv_file: str,
+    start_line: int,
+    end_line: int,
+    sensors: Sequence[str] | None = None,
+) -> DataFrame:
+    """Readings for one motor replaying lines ``start_line``..``end_line`` of one file, each once."""
+    spark = numbered_history.sparkSession
+    request = spark.createDataFrame(
+        [(mid, csv_file, start_line, end_line)], "MID string, csv_file string, start_line bigint, end_line bigint"
+    )
+    return backfill_readings(request, numbered_history, sensors)
+
+
 def numbered_lines(history: DataFrame, num_buckets: int | None = None) -> DataFrame:
     """History rows with their 1-based line number in series order per file."""
     return number_rows(history, num_buckets)
@@ -146,4 +162,5 @@ __all__ = [
     "backfill_requests",
     "motor_registry",
     "numbered_lines",
+    "slice_history",
 ]

@@ -128,3 +128,37 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
+
+
+def with_previous(
+    df: DataFrame,
+    value: str,
+    order: Sequence[Column],
+    keys: Sequence[str] = (),
+    name: str | None = None,
+    num_buckets: int | None = None,
+) -> DataFrame:
+    """Add the previous row's ``value`` within ``keys`` in ``order`` (null for the first row).
+
+    Equivalent to ``lag(value).over(Window.partitionBy(*keys).orderBy(*order))``
+    -- and to the self-join of each row with the row numbered one lower --
+    without gathering a key in one task: inside a bucket the previous value
+    is a local ``lag``; the first row of a bucket takes the last value of
+    the key's previous bucket.  Key columns must be non-null.
+    """
+    out_name = name or f"prev_{value}"
+    b = assign_buckets(df, keys, order, num_buckets)
+    w = local_window(keys, order)
+    local = (
+        b.withColumn("_lrn", F.row_number().over(w))
+        .withColumn("_lprev", F.lag(value).over(w))
+        .withColumn("_blast", F.last(F.struct(F.col(value).alias("v"))).over(whole(w)))
+    )
+    local = cut_lineage(local)
+    summary = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_blast")
+    carried = summary.withColumn("_carry", F.lag("_blast").over(carry_window(keys))).select(
+        BUCKET, *keys, F.col("_carry.v").alias("_carry_v")
+    )
+    out = join_on(local, carried, [BUCKET, *keys])
+    prev = F.when(F.col("_lrn") == 1, F.col("_carry_v")).otherwise(F.col("_lprev"))
+    return out.withColumn(out_name, prev).drop(BUCKET, "_lrn", "_lprev", "_blast", "_carry_v")

@@ -156,3 +156,16 @@ def test_preview_shows_first_rows_in_order(spark, data_root):
 def test_csv_export_reads_back_the_prepared_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     assert_same(plans.export_prepared_csv(spark, folder), folder, SQL.PREPARE_TRAINING_TABLE_SQL)
+
+
+def test_with_previous_equals_lag(spark):
+    from fleet_health.operators.ordered import with_previous
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", "c"]), i, rng.choice([None, float(i)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, t int, v double")
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.withColumn("prev_v", F.lag("v").over(w))
+    for buckets in (1, 4, 11):
+        got = with_previous(df, "v", [F.col("t").asc()], ["k"], num_buckets=buckets)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -75,3 +75,17 @@ def test_scaling_is_unit_sample_std_without_centring(spark):
     assert np.allclose(got, s1 / s1.std(ddof=1))
     assert all(r["v"][2] == 0.0 for r in rows)
     assert scaled.where(F.col("v")[0] < 0).count() == 0
+
+
+def test_model_set_round_trip(spark):
+    df = training_rows(spark, 100)
+    models = {
+        "forest_rul": M.fit_rul(df, FEATURES, "linear"),
+        "forest_failure": M.fit_failure(df, FEATURES, numTrees=2, maxDepth=2),
+    }
+    root = tempfile.mkdtemp(prefix="fleet-models-")
+    M.save_models(models, root)
+    loaded = M.load_models(root)
+    assert set(loaded) == set(models)
+    for name, model in models.items():
+        assert M.same_predictions(model, loaded[name], df, "k")

@@ -146,3 +146,9 @@ def test_reading_jobs_match_check_sql(spark, data_root, name):
 
     folder = f"{data_root}/sf0.01"
     assert_same(getattr(plans, name)(spark, folder), folder, getattr(SQL, f"{name.upper()}_SQL"))
+
+
+def test_slice_history_replays_each_line_once(spark):
+    hist = history_rows(spark, [(i, f"2025-03-01 00:{i:02d}:00", "1") for i in range(6)], source="f1")
+    rows = MO.slice_history(MO.numbered_lines(hist, num_buckets=2), "m1", "f1", 2, 9).collect()
+    assert sorted(r["seq_id"] for r in rows) == [2, 3, 4, 5, 6]

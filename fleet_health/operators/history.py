@@ -274,8 +274,13 @@ def complete_condition(cols: Sequence[str]) -> Column:
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose given columns are all present and not NaN (copies kept)."""
-    return df.where(complete_condition(cols))
+    """Keep rows whose given columns are all present and not NaN (copies kept).
+
+    ``na.drop`` plans one compact check that counts non-null, non-NaN
+    values, instead of a long chain of per-column conditions that the
+    optimizer would copy below the cleaning projection.
+    """
+    return df.na.drop(how="any", subset=list(cols))
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:

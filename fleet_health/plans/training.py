@@ -52,14 +52,14 @@ def split_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of training preparation.
 
-    Input and complete rows come from one pass over the prepared rows (the
-    prepared table has one row per input row); capped, train and test from
-    one pass over the capped rows.
+    Input rows are a count of the table (the prepared table has one row per
+    input row), complete rows a count after dropping incomplete ones, and
+    capped, train and test come from one pass over the capped rows.
     """
-    numbers = H.prepare_rows(history(spark, data_dir))
-    ok = H.complete_condition([*S.SENSORS, S.HOURS, S.FAILURE_LABEL])
-    first = numbers.agg(F.count(F.lit(1)).alias("input"), F.count_if(ok).alias("complete")).first()
+    raw = history(spark, data_dir)
+    numbers = H.prepare_rows(raw)
     complete = H.drop_incomplete(numbers, [*S.SENSORS, S.HOURS, S.FAILURE_LABEL])
+    first = {"input": raw.count(), "complete": complete.count()}
     sides = SP.split_rows(SP.cap_rows(complete, CAP)).agg(
         F.count(F.lit(1)).alias("capped"),
         F.count_if(F.col("split") == "train").alias("train"),

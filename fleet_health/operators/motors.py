@@ -19,45 +19,25 @@ from pyspark.sql import functions as F
 from fleet_health import schema as S
 from fleet_health.functions.columns import parse_number
 from fleet_health.operators.history import number_rows
-from fleet_health.operators.ordered import (
-    BUCKET,
-    assign_buckets,
-    broadcast_if_small,
-    carry_window,
-    join_on,
-    local_window,
-    whole,
-)
-from fleet_health.sources.storage import cut_lineage
+from fleet_health.operators.ordered import broadcast_if_small, with_previous
 
 
 def accepted_commands(commands: DataFrame, num_buckets: int | None = None) -> DataFrame:
     """Commands with ``motor_id`` trimmed and an ``accepted`` flag, in command order per motor.
 
-    The previous command per motor comes from a two-level scan, so a motor
-    with a very long command log does not gather in one task.
+    The previous command per motor comes from ``with_previous``, a two-level
+    scan, so a motor with a very long command log does not gather in one
+    task.
     """
     keyed = commands.withColumn("motor_id", F.trim(F.col("motor_id")))
-    keys = ["motor_id"]
-    order = [F.col("command_offset").asc()]
-    b = assign_buckets(keyed, keys, order, num_buckets)
-    w = local_window(keys, order)
-    local = (
-        b.withColumn("_lrn", F.row_number().over(w))
-        .withColumn("_prev_local", F.lag("cmd").over(w))
-        .withColumn("_last_cmd", F.last("cmd").over(whole(w)))
+    prev_cmd = with_previous(
+        keyed, "cmd", [F.col("command_offset").asc()], ["motor_id"], name="_prev_cmd", num_buckets=num_buckets
     )
-    local = cut_lineage(local)
-    last = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_last_cmd")
-    carried = last.withColumn("_carry_cmd", F.lag("_last_cmd").over(carry_window(keys))).drop("_last_cmd")
-    joined = join_on(local, carried, [BUCKET, *keys])
-    prev = F.when(F.col("_lrn") == 1, F.col("_carry_cmd")).otherwise(F.col("_prev_local"))
+    prev = F.col("_prev_cmd")
     accepted = (
         (F.col("cmd") == "start") & (prev.isNull() | (prev != "start"))
     ) | ((F.col("cmd") == "stop") & (prev == "start"))
-    return joined.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop(
-        BUCKET, "_lrn", "_prev_local", "_carry_cmd", "_last_cmd"
-    )
+    return prev_cmd.withColumn("accepted", F.coalesce(accepted, F.lit(False))).drop("_prev_cmd")
 
 
 def motor_registry(commands: DataFrame, num_buckets: int | None = None) -> DataFrame:

@@ -37,9 +37,43 @@ from fleet_health.sources.storage import cut_lineage
 BUCKET = "_bucket"
 
 
+MAX_BUCKETS = 65_536
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame, or None when it has none."""
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+    return None if size >= 2**62 else size
+
+
 def default_buckets(df: DataFrame) -> int:
-    """Bucket count for a scan: the session's shuffle partition count."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Bucket count for a scan: grows with the input, never below the shuffle partition count.
+
+    One bucket per ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of
+    estimated input (64 MB by default), at least
+    ``spark.sql.shuffle.partitions`` and at most ``MAX_BUCKETS``; Spark's
+    range sampler collects at most a million keys whatever the count.
+    """
+    conf = df.sparkSession.conf
+    floor = max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    advisory = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    target = _bytes(advisory)
+    size = estimated_bytes(df)
+    if size is None or target <= 0:
+        return floor
+    return int(min(MAX_BUCKETS, max(floor, -(-size // target))))
+
+
+def _bytes(text: str) -> int:
+    """Parse a Spark size setting such as ``64MB`` or ``67108864b``."""
+    t = text.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(float(t))
 
 
 def assign_buckets(

@@ -77,6 +77,7 @@ def test_trends_need_five_points(spark, arrivals):
 
 
 def test_out_of_order_counts_late_messages(spark):
+    # Made-up predictions for one machine, some arriving with older event times.
     msgs = [
         {"MID": "m", "timestamp": "2025-04-02 10:00:00", "rul_pred": 5},
         {"MID": "m", "timestamp": "2025-04-02 09:00:00", "rul_pred": 5},
@@ -114,6 +115,7 @@ def test_encode_round_trip(spark, arrivals):
 
 
 def test_join_predictions_multiplies_duplicate_keys(spark):
+    # Made-up predictions: one key three times, one null key.
     msgs = [{"MID": " k ", "timestamp": "t", "rul_pred": 1.0}] * 3 + [{"MID": None, "timestamp": "t", "rul_pred": 2.0}]
     valid = FL.valid_predictions(FL.decode_predictions(envelopes(spark, msgs)))
     joined = FL.join_predictions(valid.select("MID", "timestamp", "status_label"), valid.select("MID", "timestamp", "rul_pred"))

@@ -86,6 +86,7 @@ def test_count_resets_lists_files_without_resets(spark):
 
 
 def test_bucketed_scan_equals_plain_window_on_random_series(spark):
+    # Made-up random series with dirty RUL text and missing timestamps.
     rng = random.Random(7)
     rows = []
     for i in range(300):
@@ -159,6 +160,7 @@ def test_csv_export_reads_back_the_prepared_table(spark, data_root):
 
 
 def test_with_previous_equals_lag(spark):
+    # Made-up keyed series with missing values.
     from fleet_health.operators.ordered import with_previous
 
     rng = random.Random(5)

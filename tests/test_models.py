@@ -15,6 +15,7 @@ FEATURES = ["s1", "s2", "s3"]
 
 
 def training_rows(spark, n=400):
+    # Made-up sensor values with a known linear RUL, for the tests only.
     rng = random.Random(11)
     rows = []
     for i in range(n):

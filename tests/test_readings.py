@@ -59,6 +59,7 @@ def test_audit_marks_bad_payloads(spark):
 
 
 def test_sequence_gaps_equal_brute_force(spark):
+    # Made-up sequence numbers per motor.
     seqs = {"a": [1, 2, 2, 5, 6, 9, 9, 1], "b": [3, 4, 5], "c": [10, 20]}
     payloads = [{"MID": m, "seq_id": s, "timestamp": "t"} for m, ss in seqs.items() for s in ss]
     ids = R.motor_ids(envelopes(spark, payloads))
@@ -72,6 +73,7 @@ def test_sequence_gaps_equal_brute_force(spark):
 
 
 def test_active_motors_per_hour(spark):
+    # Made-up readings from seven motors.
     payloads = [{"MID": f"m{i % 7}", "seq_id": i} for i in range(50)]
     out = R.active_motors_per_hour(R.motor_ids(envelopes(spark, payloads, step_seconds=100))).collect()
     assert sum(r["messages"] for r in out) == 50
@@ -79,6 +81,7 @@ def test_active_motors_per_hour(spark):
 
 
 def commands(spark, rows):
+    # Made-up start/stop commands, for the tests only.
     data = [
         (i, dt.datetime(2026, 11, 2) + dt.timedelta(minutes=i), m, c, f, s, e)
         for i, (m, c, f, s, e) in enumerate(rows)

@@ -20,6 +20,7 @@ def md5_hash(key: str, seed: int = 74) -> int:
 
 
 def keyed(spark, n, copies=()):
+    # Made-up line keys of one file, with some repeated lines.
     rows = [("/made/up/f.csv", str(i)) for i in range(n)] + [("/made/up/f.csv", str(i)) for i in copies]
     return spark.createDataFrame(rows, "source string, _c0 string")
 
@@ -50,6 +51,7 @@ def test_split_is_reproducible_and_complete(spark):
 
 
 def test_skew_and_correlation_match_numpy(spark):
+    # Made-up skewed sensor values and a correlated RUL.
     rng = random.Random(3)
     xs = [rng.expovariate(1.0) for _ in range(300)]
     ys = [2 * x + rng.gauss(0, 0.1) for x in xs]
@@ -68,6 +70,7 @@ def test_skew_and_correlation_match_numpy(spark):
 
 
 def test_quality_counts_partition_rows(spark):
+    # Made-up dirty cells: padded, NaN, blank and status-word text.
     cells = ["1.5", " 2.5", "NaN", "nan", "", None, "Bad Input", "3", " x "]
     rows = [(i, "2025-03-01 00:00:00", "1") for i in range(len(cells))]
     df = history_rows(spark, rows)

@@ -55,13 +55,20 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Export a table as CSV with a header into a new folder.
 
     Fails when ``path`` already exists, so an earlier export is never
-    replaced.  ``single_file`` funnels the rows through one task and is only
-    for small tables that a person will open.
+    replaced.  Text is written exactly, surrounding spaces included; null
+    cells are left empty.  ``single_file`` funnels the rows through one task
+    and is only for small tables that a person will open.
     """
     if path_exists(df.sparkSession, path):
         raise FileExistsError(f"export target already exists: {path}")
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    (
+        out.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

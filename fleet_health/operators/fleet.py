@@ -198,7 +198,7 @@ def health_distribution(state: DataFrame) -> DataFrame:
         "machines",
         (F.col("machines") / F.sum("machines").over(whole)).alias("share"),
         F.bool_and(F.col("status") == "normal").over(whole).alias("all_normal"),
-    )
+    ).orderBy("severity")
 
 
 def urgency_table(state: DataFrame, page_size: int = 25, num_buckets: int | None = None) -> DataFrame:
@@ -245,7 +245,7 @@ def recent_predictions(valid: DataFrame, n: int = 100) -> DataFrame:
         "arrival_ts",
         "MID",
         F.col("rul_pred").alias("rul"),
-    )
+    ).orderBy("position")
 
 
 def pick_trend_machines(recent: DataFrame, k: int = 10, min_points: int = 5) -> DataFrame:
@@ -269,6 +269,7 @@ def pick_trend_machines(recent: DataFrame, k: int = 10, min_points: int = 5) ->
             F.col("_first.arrival_ts").alias("first_arrival"),
         )
         .where(F.col("position") <= k)
+        .orderBy("position")
     )
 
 

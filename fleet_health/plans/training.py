@@ -104,9 +104,22 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_test(spark: SparkSession, data_dir: str, by_run: bool = False):
+    """Capped, split training rows, spread over the cluster's cores and persisted.
+
+    The cap bounds the rows (about 100,000), so hash-partitioning them by
+    row key over ``defaultParallelism`` partitions is a small shuffle that
+    lets every model pass use all cores; sorting within partitions keeps
+    the fitted models reproducible from run to run.
+    """
     capped = capped_rows(spark, data_dir, with_runs=by_run)
     tagged = SP.split_by_run(capped) if by_run else SP.split_rows(capped)
-    tagged = tagged.withColumn("_row", SP.row_key()).persist()
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    tagged = (
+        tagged.withColumn("_row", SP.row_key())
+        .repartition(parts, "_row")
+        .sortWithinPartitions("_row")
+        .persist()
+    )
     train, test = SP.split_pair(tagged)
     return tagged, train, test
 

@@ -143,3 +143,17 @@ def test_join_predictions_multiplies_duplicate_keys(spark):
 def test_fleet_jobs_match_check_sql(spark, data_root, name, sql):
     folder = f"{data_root}/sf0.01"
     assert_same(getattr(plans, name)(spark, folder), folder, sql)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from fleet_health.plans import readings as reading_plans
+    from fleet_health.plans import readings_sql
+
+    folder = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(plans.fleet_summary(spark, folder), folder, SQL.FLEET_SUMMARY_SQL)
+        assert_same(reading_plans.parse_event_time(spark, folder), folder, readings_sql.PARSE_EVENT_TIME_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleet_health import schema as S
 from fleet_health.functions.columns import status_label
+from fleet_health.sources.storage import list_children, path_exists, touch
 
 # Execution settings for tree ensembles: more nodes split per pass over the
 # data and cached node ids, so deep trees need fewer distributed passes.
@@ -151,14 +152,50 @@ def same_predictions(a: PipelineModel, b: PipelineModel, rows: DataFrame, key: s
     return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing any earlier one at ``path``."""
-    model.write().overwrite().save(path)
+COMMITTED = "_COMMITTED"
+
+
+def _model_versions(spark, path: str) -> list[int]:
+    names = list_children(spark, path)
+    return sorted(
+        int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{path}/{n}/{COMMITTED}")
+    )
+
+
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline at ``path``, replacing any earlier one for readers.
+
+    Each save is a new version folder under ``path`` with a commit marker
+    written last; ``load_model`` loads the newest committed version, so an
+    interrupted save is never loaded and nothing earlier is deleted.
+    Returns the version folder.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    root = path.rstrip("/")
+    taken = [int(n[2:]) for n in list_children(spark, root) if n.startswith("v=")]
+    target = f"{root}/v={max(taken) + 1 if taken else 0}"
+    model.write().save(target)
+    touch(spark, f"{target}/{COMMITTED}")
+    return target
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline."""
-    return PipelineModel.load(path)
+    """Load the newest committed version saved by ``save_model`` (or a plain saved pipeline)."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    root = path.rstrip("/")
+    versions = _model_versions(spark, root)
+    if versions:
+        return PipelineModel.load(f"{root}/v={versions[-1]}")
+    return PipelineModel.load(root)
+
+
+def has_model(spark, path: str) -> bool:
+    """True when ``path`` holds a committed model version."""
+    return bool(_model_versions(spark, path.rstrip("/")))
 
 
 def save_models(models: dict[str, PipelineModel], root: str) -> None:

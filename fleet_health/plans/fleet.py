@@ -50,7 +50,7 @@ def quarantine_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected prediction messages with the reason, published as a quarantine table."""
     rejected = FL.quarantine_predictions(decoded(spark, data_dir))
     path = f"{new_output_dir(spark, 'quarantine_predictions')}/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -89,9 +89,9 @@ def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rejected = per_copy.unionByName(repeats)
     out = new_output_dir(spark, "validate_history")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
     clean = grouped.where(~bad_ts & ~bad_rul).select(*cols)
-    clean.write.mode("overwrite").parquet(f"{out}/clean_history")
+    clean.write.mode("errorifexists").parquet(f"{out}/clean_history")
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -102,14 +102,14 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_output_dir(spark, "prepare_training_table")
     table = prepared(spark, data_dir)
-    table.write.mode("overwrite").parquet(f"{out}/prepared")
+    table.write.mode("errorifexists").parquet(f"{out}/prepared")
     published = spark.read.parquet(f"{out}/prepared")
     T.export_csv(published, f"{out}/prepared_csv")
     # Runs are numbered M1..Mk per file, so k - 1 resets; read from the published copy.
     resets = published.groupBy(S.SOURCE).agg(
         (F.count_distinct(S.MACHINE_ID) - 1).cast("long").alias("flag_count")
     )
-    resets.write.mode("overwrite").parquet(f"{out}/resets")
+    resets.write.mode("errorifexists").parquet(f"{out}/resets")
     return published
 
 

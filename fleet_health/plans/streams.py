@@ -28,10 +28,10 @@ def score_readings_stream(spark: SparkSession, data_dir: str, starting_offsets:
     stream = MSG.stream_messages(spark, _topic(data_dir, "reading_messages"), starting_offsets)
     q = J.start_scoring(stream, rul_model, fail_model, f"{out}/predictions", f"{out}/checkpoint", "availableNow")
     q.awaitTermination()
-    ids = J.committed_batches(spark, f"{out}/predictions")
-    if not ids:
+    published = J.read_batches(spark, f"{out}/predictions")
+    if published is None:
         return spark.createDataFrame([], "MID string, timestamp string, status_label string, rul_pred double")
-    return MSG.decoded_prediction_values(spark.read.parquet(f"{out}/predictions"))
+    return MSG.decoded_prediction_values(published)
 
 
 def fleet_state_stream(spark: SparkSession, data_dir: str, starting_offsets: str = "earliest") -> DataFrame:

@@ -23,7 +23,7 @@ from fleet_health.operators import sampling as SP
 from fleet_health.plans.history import complete_rows, history
 from fleet_health.sources import messages as MSG
 from fleet_health.sources import tables as T
-from fleet_health.sources.storage import new_output_dir, path_exists, stable_output_dir
+from fleet_health.sources.storage import new_output_dir, stable_output_dir
 
 CAP = 100_000
 
@@ -219,9 +219,9 @@ def saved_models(spark: SparkSession, data_dir: str):
     """The deployed RUL forest and failure classifier for ``data_dir``, trained once and reused."""
     root = _model_dir(spark, data_dir)
     rul_path, fail_path = f"{root}/forest_rul", f"{root}/forest_failure"
-    if not path_exists(spark, f"{rul_path}/metadata"):
+    if not M.has_model(spark, rul_path):
         train_rul_forest(spark, data_dir, rul_path)
-    if not path_exists(spark, f"{fail_path}/metadata"):
+    if not M.has_model(spark, fail_path):
         train_failure_classifier(spark, data_dir, fail_path)
     return M.load_model(rul_path), M.load_model(fail_path)
 
@@ -234,7 +234,7 @@ def score_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = H.fill_missing(H.prepare_rows(history(spark, data_dir)), S.SENSORS, 0.0)
     scored = M.score(rows.select(S.SOURCE, S.ROW_INDEX, *S.SENSORS), rul_model, fail_model)
     out = f"{new_output_dir(spark, 'score_history_batch')}/predictions"
-    scored.select(S.SOURCE, S.ROW_INDEX, "status_label", "rul_pred").write.mode("overwrite").parquet(out)
+    scored.select(S.SOURCE, S.ROW_INDEX, "status_label", "rul_pred").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

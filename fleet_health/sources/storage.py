@@ -64,6 +64,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in p.getFileSystem(conf).listStatus(p)]
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (for example a commit marker)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).create(p, False).close()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder.
 
@@ -82,4 +90,5 @@ __all__ = [
     "new_output_dir",
     "path_exists",
     "stable_output_dir",
+    "touch",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_health import schema
+from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import path_exists
 
 
@@ -41,13 +42,21 @@ def read_history_csv(
     return df
 
 
-def stage_parquet(df: DataFrame, path: str) -> None:
-    """Write the staged copy as Parquet, replacing any earlier one at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def stage_parquet(df: DataFrame, path: str) -> int:
+    """Stage a copy as Parquet at ``path``, replacing any earlier staged copy for readers.
+
+    The copy is written as a new version under ``path``; ``read_history``
+    reads the newest one, so earlier copies are replaced without deleting
+    anything.  Returns the version number.
+    """
+    return VersionedTable(df.sparkSession, path).write(df)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a staged history (or prepared table) back from Parquet."""
+    """Read a staged history (newest staged version) or any Parquet table back."""
+    table = VersionedTable(spark, path)
+    if table.latest() is not None:
+        return table.read()
     return spark.read.parquet(path)
 
 

@@ -1,9 +1,11 @@
 """Structured Streaming jobs over the reading and prediction topics.
 
-Each job is a streaming plan plus a sink that is safe to replay: the sinks
-write one folder per micro-batch id and overwrite it, so a batch that is
-re-run after a failure replaces its own output instead of adding to it.
-The checkpoint folder makes a stopped query resume where it stopped.
+Each job is a streaming plan plus a sink that is safe to replay: every
+micro-batch writes a new attempt folder under its batch id, and readers take
+one committed attempt per batch id.  A batch that is re-run after a failure
+therefore replaces its output for readers instead of adding to it, and no
+earlier output is ever deleted.  The checkpoint folder makes a stopped query
+resume where it stopped.
 
 ``trigger`` is ``"5 seconds"`` style text for a processing-time trigger, or
 ``"availableNow"`` to process everything available and stop (backfills and
@@ -12,6 +14,7 @@ tests).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -29,19 +32,43 @@ from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import list_children, path_exists
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
+def _batch_root(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
 
 
+def _new_attempt(root: str, batch_id: int) -> str:
+    """A fresh folder for one attempt at writing a micro-batch's output."""
+    return f"{_batch_root(root, batch_id)}/attempt={uuid.uuid4().hex}"
+
+
+def _committed_attempts(spark: SparkSession, root: str, batch_id: int) -> list[str]:
+    base = _batch_root(root, batch_id)
+    names = sorted(n for n in list_children(spark, base) if n.startswith("attempt="))
+    return [f"{base}/{n}" for n in names if path_exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a complete snapshot under ``root``, ascending."""
+    """Batch ids with at least one complete attempt under ``root``, ascending."""
     ids = []
     for name in list_children(spark, root):
-        if name.startswith("batch_id=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if name.startswith("batch_id=") and _committed_attempts(spark, root, int(name.split("=", 1)[1])):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
+def _batch_dir(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The committed attempt readers use for a batch (the same one every time)."""
+    return _committed_attempts(spark, root, batch_id)[0]
+
+
+def read_batches(spark: SparkSession, root: str, ids: list[int] | None = None) -> DataFrame | None:
+    """The output of the given (default: all) committed batches, one attempt each."""
+    chosen = committed_batches(spark, root) if ids is None else ids
+    if not chosen:
+        return None
+    return spark.read.parquet(*[_batch_dir(spark, root, i) for i in chosen])
+
+
 def _start(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -98,8 +125,8 @@ def start_scoring(
         if isinstance(sink, KafkaTopic):
             write_messages(batch, sink)
             return
-        batch.select(F.col("value").cast("binary").alias("value")).write.mode("overwrite").parquet(
-            _batch_dir(sink, batch_id)
+        batch.select(F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(
+            _new_attempt(sink, batch_id)
         )
 
     return _start(plan, publish, checkpoint, trigger, "append", None)
@@ -119,13 +146,13 @@ def start_fleet_state(messages: DataFrame, snapshots: str, checkpoint: str, trig
     """Keep the fleet state: each batch's updated machines go to a snapshot per batch id."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(snapshots, batch_id))
+        batch.write.mode("errorifexists").parquet(_new_attempt(snapshots, batch_id))
 
     return _start(state_updates(messages), publish, checkpoint, trigger, "update")
 
 
 def _snapshots_with_batch(spark: SparkSession, snapshots: str, ids: list[int]) -> DataFrame:
-    return spark.read.parquet(*[_batch_dir(snapshots, i) for i in ids]).withColumn(
+    return read_batches(spark, snapshots, ids).withColumn(
         "_batch", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long")
     )
 
@@ -199,7 +226,7 @@ def start_counters(messages: DataFrame, snapshots: str, checkpoint: str, trigger
     """Keep the live counters; each batch writes the running totals under its id."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(snapshots, batch_id))
+        batch.write.mode("errorifexists").parquet(_new_attempt(snapshots, batch_id))
 
     return _start(counter_updates(messages), publish, checkpoint, trigger, "complete")
 
@@ -208,7 +235,7 @@ def read_counters(spark: SparkSession, snapshots: str) -> DataFrame:
     """Latest counters; zero messages and a null time before any accepted message."""
     ids = committed_batches(spark, snapshots)
     if ids:
-        return spark.read.parquet(_batch_dir(snapshots, ids[-1])).select(
+        return spark.read.parquet(_batch_dir(spark, snapshots, ids[-1])).select(
             F.col("messages").cast("long"), "last_arrival"
         )
     return spark.createDataFrame([(0, None)], "messages bigint, last_arrival timestamp")
@@ -232,9 +259,9 @@ def start_recent_history(
         earlier = [i for i in committed_batches(spark, snapshots) if i < batch_id]
         rows = batch
         if earlier:
-            rows = spark.read.parquet(_batch_dir(snapshots, earlier[-1])).unionByName(batch)
+            rows = spark.read.parquet(_batch_dir(spark, snapshots, earlier[-1])).unionByName(batch)
         top = rows.orderBy(*[F.col(c).desc() for c in FL.ARRIVAL]).limit(keep)
-        top.write.mode("overwrite").parquet(_batch_dir(snapshots, batch_id))
+        top.write.mode("errorifexists").parquet(_new_attempt(snapshots, batch_id))
 
     return _start(plan, publish, checkpoint, trigger, "append")
 
@@ -243,7 +270,7 @@ def read_recent_history(spark: SparkSession, snapshots: str) -> DataFrame:
     """The newest rolling snapshot (empty before the first batch)."""
     ids = committed_batches(spark, snapshots)
     if ids:
-        return spark.read.parquet(_batch_dir(snapshots, ids[-1]))
+        return spark.read.parquet(_batch_dir(spark, snapshots, ids[-1]))
     return spark.createDataFrame([], "partition int, offset bigint, arrival_ts timestamp, MID string, rul double")
 
 
@@ -270,7 +297,7 @@ def start_message_rates(
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(_batch_dir(sink, batch_id))
+        batch.write.mode("errorifexists").parquet(_new_attempt(sink, batch_id))
 
     return _start(message_rate_windows(messages, watermark), publish, checkpoint, trigger, "append")
 
@@ -285,7 +312,7 @@ def read_message_rates(spark: SparkSession, sink: str, open_windows: DataFrame |
     ids = committed_batches(spark, sink)
     cols = "MID string, window_start timestamp, messages bigint, distinct_seq bigint"
     emitted = (
-        spark.read.parquet(*[_batch_dir(sink, i) for i in ids]).select("MID", "window_start", "messages", "distinct_seq")
+        read_batches(spark, sink, ids).select("MID", "window_start", "messages", "distinct_seq")
         if ids
         else spark.createDataFrame([], cols)
     )
@@ -300,6 +327,7 @@ __all__ = [
     "compact_fleet_state",
     "counter_updates",
     "message_rate_windows",
+    "read_batches",
     "read_counters",
     "read_fleet_state",
     "read_message_rates",

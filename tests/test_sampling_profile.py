@@ -9,7 +9,6 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleet_health import schema as S
 from fleet_health.operators import profile as P
 from fleet_health.operators import sampling as SP
 from helpers import history_rows

@@ -131,6 +131,16 @@ def slice_history(
     return backfill_readings(request, numbered_history, sensors)
 
 
+def requested_files(history: DataFrame, requests: DataFrame, max_broadcast_rows: int = 100_000) -> DataFrame:
+    """History rows of the files some request names, whole files kept.
+
+    Line numbers need every line of a file, so files are kept or dropped
+    whole; files nobody asked for are never numbered.
+    """
+    files = broadcast_if_small(requests.select("csv_file").distinct(), max_broadcast_rows)
+    return history.join(files, history[S.SOURCE] == files["csv_file"], "left_semi")
+
+
 def numbered_lines(history: DataFrame, num_buckets: int | None = None) -> DataFrame:
     """History rows with their 1-based line number in series order per file."""
     return number_rows(history, num_buckets)
@@ -142,5 +152,6 @@ __all__ = [
     "backfill_requests",
     "motor_registry",
     "numbered_lines",
+    "requested_files",
     "slice_history",
 ]

@@ -110,3 +110,21 @@ def test_encoded_predictions_decode_back(spark, folder):
     back = FL.decode_predictions(envelope).select("partition", "offset", "MID", "timestamp", "status_label", "rul_pred")
     valid = fleet.valid_predictions(spark, folder).select(*back.columns)
     assert back.exceptAll(valid).isEmpty() and valid.exceptAll(back).isEmpty()
+
+
+def test_quantiles_are_values_within_the_rank_error(spark, folder):
+    got = {r["sensor"]: r for r in history.approx_sensor_quantiles(spark, folder).collect()}
+    for sensor in ("sensor_00", "sensor_27", "sensor_50"):
+        cols, values = duck_rows(
+            folder,
+            f"""SELECT v FROM (SELECT TRY_CAST(trim({sensor}) AS DOUBLE) AS v FROM sensor_history)
+                WHERE v IS NOT NULL AND NOT isnan(v)""",
+        )
+        xs = np.sort(np.array([v for (v,) in values]))
+        n = len(xs)
+        assert got[sensor]["n"] == n
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            q = got[sensor][name]
+            assert q in set(xs.tolist())
+            below, upto = np.searchsorted(xs, q, "left"), np.searchsorted(xs, q, "right")
+            assert below - 0.01 * n <= p * n <= upto + 0.01 * n

@@ -349,3 +349,36 @@ def _vector_sql(scaled: bool) -> str:
 
 ASSEMBLE_FEATURES_SQL = _vector_sql(False)
 SCALE_FEATURES_SQL = _vector_sql(True)
+
+
+def _quality_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    cols = ", ".join(SENSORS)
+    pattern = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"""
+WITH base AS (
+  SELECT {cols} FROM sensor_history
+), cells AS (
+  SELECT * FROM base UNPIVOT INCLUDE NULLS (cell FOR sensor IN ({cols}))
+), kinds AS (
+  SELECT sensor,
+         CASE WHEN cell IS NULL OR cell = '' THEN 'blank'
+              WHEN lower(trim(cell, ' ')) = 'nan' THEN 'nan'
+              WHEN regexp_full_match(cell, '{pattern}') THEN 'numeric'
+              WHEN regexp_full_match(trim(cell, ' '), '{pattern}') THEN 'padded'
+              ELSE 'non_numeric' END AS kind
+  FROM cells
+)
+SELECT sensor, count(*) AS rows,
+       count(*) FILTER (WHERE kind = 'blank') AS blank,
+       count(*) FILTER (WHERE kind = 'nan') AS nan,
+       count(*) FILTER (WHERE kind = 'non_numeric') AS non_numeric,
+       count(*) FILTER (WHERE kind = 'padded') AS padded,
+       count(*) FILTER (WHERE kind = 'numeric') AS numeric
+FROM kinds GROUP BY sensor
+"""
+
+
+# Blank, NaN, non-numeric, padded and clean cells per sensor.
+SENSOR_QUALITY_REPORT_SQL = _quality_sql()

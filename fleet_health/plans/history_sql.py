@@ -382,3 +382,20 @@ FROM kinds GROUP BY sensor
 
 # Blank, NaN, non-numeric, padded and clean cells per sensor.
 SENSOR_QUALITY_REPORT_SQL = _quality_sql()
+
+
+def _ingest_sql() -> str:
+    from fleet_health.schema import SENSORS
+
+    return f"SELECT source, _c0, timestamp, {', '.join(SENSORS)}, rul FROM sensor_history"
+
+
+# Staged history read back: the input rows, unchanged.
+INGEST_HISTORY_SQL = _ingest_sql()
+
+# Model features in table order: every sensor column of the history.
+FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS name
+FROM (DESCRIBE sensor_history)
+WHERE column_name LIKE 'sensor\\_%' ESCAPE '\\'
+"""

@@ -137,7 +137,7 @@ def test_renumber_sensors_renames_every_given_column(spark):
         "number_rows", "previous_rul", "flag_resets", "segment_runs", "run_boundaries", "count_resets",
         "run_profile", "label_failure", "clean_numeric", "training_view", "drop_incomplete",
         "skew_profile", "target_correlations", "profile_prepared_history", "rul_curve", "preview",
-        "prepare_training_table", "validate_history", "sensor_quality_report",
+        "prepare_training_table", "validate_history", "sensor_quality_report", "feature_columns",
     ],
 )
 def test_history_jobs_match_check_sql(spark, data_root, name):

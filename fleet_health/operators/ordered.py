@@ -35,8 +35,6 @@ from pyspark.sql import functions as F
 from fleet_health.sources.storage import cut_lineage
 
 BUCKET = "_bucket"
-
-
 MAX_BUCKETS = 65_536
 
 
@@ -58,7 +56,10 @@ def default_buckets(df: DataFrame) -> int:
     range sampler collects at most a million keys whatever the count.
     """
     conf = df.sparkSession.conf
-    floor = max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    try:
+        floor = max(1, int(conf.get("spark.sql.shuffle.partitions", "200")))
+    except ValueError:
+        floor = 200
     advisory = conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
     target = _bytes(advisory)
     size = estimated_bytes(df)

@@ -290,6 +290,11 @@ def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> Data
     )
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by name (for example ``rul`` to ``hours_remaining_healthy``)."""
+    return df.withColumnsRenamed(mapping)
+
+
 def renumber_sensors(df: DataFrame, cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
     """Rename the given columns by position (``sensor_{i+1}`` by default), values unchanged."""
     given = list(cols)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleet_health import schema
+from fleet_health import schema as S
 from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import path_exists
 
@@ -22,23 +23,26 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_history_csv(
-    spark: SparkSession, path: str | list[str], with_source: bool = True
+    spark: SparkSession,
+    path: str | list[str],
+    with_source: bool = True,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read history CSV files: header row, no type inference, every column text.
 
     The unnamed first column becomes ``_c0``.  ``source`` names the file each
     row came from, so several files can be read and segmented at once; files
-    that already carry a ``source`` column keep it.
+    that already carry a ``source`` column keep it.  An explicit ``schema``
+    (all text, see ``schema.history_schema``) skips reading the header for
+    names and fixes the column order.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if with_source and schema.SOURCE not in df.columns:
-        df = df.withColumn(schema.SOURCE, F.input_file_name())
-        df = df.select(schema.SOURCE, *[c for c in df.columns if c != schema.SOURCE])
+    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    if with_source and S.SOURCE not in df.columns:
+        df = df.withColumn(S.SOURCE, F.input_file_name())
+        df = df.select(S.SOURCE, *[c for c in df.columns if c != S.SOURCE])
     return df
 
 

@@ -61,3 +61,23 @@ def test_file_topic_sink_appends_messages(spark):
     back = spark.read.parquet(sink)
     assert back.count() == 4
     assert {r["v"] for r in back.select(F.col("value").cast("string").alias("v")).collect()} == {'{"MID": "1"}', '{"MID": "2"}'}
+
+
+def test_csv_history_with_explicit_schema(spark):
+    from pyspark.sql import types as PT
+
+    folder = tempfile.mkdtemp(prefix="fleet-csv-")
+    # Made-up history file for the test.
+    with open(f"{folder}/unit_b.csv", "w") as fh:
+        fh.write(",timestamp,rul\n0,2025-03-01 00:00:00,10\n")
+    schema = PT.StructType([PT.StructField(n, PT.StringType()) for n in ["_c0", "timestamp", "rul"]])
+    df = T.read_history_csv(spark, folder, schema=schema)
+    assert df.columns == ["source", "_c0", "timestamp", "rul"]
+    assert df.first()["rul"] == "10"
+
+
+def test_rename_columns(spark):
+    from fleet_health.operators.history import rename_columns
+
+    df = spark.createDataFrame([(1.0,)], "rul double")
+    assert rename_columns(df, {"rul": "hours_remaining_healthy"}).columns == ["hours_remaining_healthy"]

@@ -41,7 +41,7 @@ def read_history_csv(
         reader = reader.schema(schema)
     df = reader.csv(path)
     if with_source and S.SOURCE not in df.columns:
-        df = df.withColumn(S.SOURCE, F.input_file_name())
+        df = df.withColumn(S.SOURCE, F.col("_metadata.file_path"))
         df = df.select(S.SOURCE, *[c for c in df.columns if c != S.SOURCE])
     return df
 

@@ -153,7 +153,7 @@ def start_fleet_state(messages: DataFrame, snapshots: str, checkpoint: str, trig
 
 def _snapshots_with_batch(spark: SparkSession, snapshots: str, ids: list[int]) -> DataFrame:
     return read_batches(spark, snapshots, ids).withColumn(
-        "_batch", F.regexp_extract(F.input_file_name(), r"batch_id=([0-9]+)", 1).cast("long")
+        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
     )
 
 

@@ -42,3 +42,36 @@ def test_recent_predictions_is_a_bounded_top_n(spark, data_root):
     df = fleet_plans.recent_predictions(spark, f"{data_root}/sf0.01")
     plan = executed(df)
     assert "TakeOrderedAndProject" in plan or "limit=100" in plan
+
+
+BATCH_JOBS = {
+    "history": [
+        "validate_history", "segment_runs", "number_rows", "previous_rul", "flag_resets", "run_boundaries",
+        "count_resets", "rul_curve", "run_profile", "clean_numeric", "label_failure", "renumber_sensors",
+        "training_view", "drop_incomplete", "sensor_quality_report", "skew_profile", "target_correlations",
+        "profile_prepared_history", "approx_sensor_quantiles",
+    ],
+    "fleet": [
+        "decode_predictions", "valid_predictions", "encode_predictions", "join_predictions", "latest_state",
+        "fleet_summary", "health_distribution", "urgency_table", "out_of_order_predictions",
+    ],
+    "readings": [
+        "decode_readings", "normalize_keys", "parse_event_time", "fill_missing", "audit_messages",
+        "reading_sequence_gaps", "approx_active_motors", "motor_registry",
+    ],
+    "training": ["cap_rows", "split_rows", "split_by_run", "assemble_features", "scale_features"],
+}
+
+
+def test_batch_jobs_run_without_python_udfs(spark, data_root):
+    import importlib
+
+    folder = f"{data_root}/sf0.001"
+    for module, names in BATCH_JOBS.items():
+        plans = importlib.import_module(f"fleet_health.plans.{module}")
+        for name in names:
+            plan = executed(getattr(plans, name)(spark, folder))
+            assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+            # Global summaries and the urgency ranking's carry window (over at most
+            # one row per bucket) may use a single partition; raw rows never do.
+            assert "SinglePartition" not in plan or name in ("fleet_summary", "health_distribution", "urgency_table"), name

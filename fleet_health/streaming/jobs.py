@@ -120,14 +120,19 @@ def start_scoring(
     plan = scored_predictions(messages, rul_model, failure_model)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        if isinstance(sink, KafkaTopic):
-            write_messages(batch, sink)
-            return
-        batch.select(F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(
-            _new_attempt(sink, batch_id)
-        )
+        # Kept for the batch so the emptiness check and the write score it once.
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            if isinstance(sink, KafkaTopic):
+                write_messages(batch, sink)
+                return
+            batch.select(F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(
+                _new_attempt(sink, batch_id)
+            )
+        finally:
+            batch.unpersist()
 
     return _start(plan, publish, checkpoint, trigger, "append", None)
 
@@ -295,9 +300,12 @@ def start_message_rates(
     """Emit each motor-minute once it can no longer change (append mode)."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("errorifexists").parquet(_new_attempt(sink, batch_id))
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("errorifexists").parquet(_new_attempt(sink, batch_id))
+        finally:
+            batch.unpersist()
 
     return _start(message_rate_windows(messages, watermark), publish, checkpoint, trigger, "append")
 

@@ -97,8 +97,8 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_rows(spark, data_dir)
     scaled = M.scale_features(rows, S.SENSORS, "scaled").select(S.HOURS, "scaled").persist()
     try:
-        out = M.linear_coefficients(scaled, S.SENSORS, S.HOURS, "scaled")
-        return spark.createDataFrame(out.collect(), out.schema)
+        # The result holds one row per term, built from the fitted model.
+        return M.linear_coefficients(scaled, S.SENSORS, S.HOURS, "scaled")
     finally:
         scaled.unpersist()
 

@@ -157,3 +157,12 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root):
         assert_same(reading_plans.parse_event_time(spark, folder), folder, readings_sql.PARSE_EVENT_TIME_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_join_predictions_chunks_large_multiplicities(spark, monkeypatch):
+    # Made-up predictions: one key five times on each side, generated in chunks of 3.
+    monkeypatch.setattr(FL, "COPY_CHUNK", 3)
+    msgs = [{"MID": "k", "timestamp": "t", "rul_pred": 1.0}] * 5
+    valid = FL.valid_predictions(FL.decode_predictions(envelopes(spark, msgs)))
+    joined = FL.join_predictions(valid.select("MID", "timestamp", "status_label"), valid.select("MID", "timestamp", "rul_pred"))
+    assert joined.count() == 25

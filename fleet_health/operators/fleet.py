@@ -33,6 +33,7 @@ from fleet_health.operators.ordered import (
     carry_window,
     global_row_number,
     join_on,
+    repeat_rows,
     local_window,
     whole,
 )
@@ -353,16 +354,6 @@ def join_predictions(status: DataFrame, rul: DataFrame) -> DataFrame:
     r = rul.select(*keys, "rul_pred").where(F.col("MID").isNotNull() & F.col("timestamp").isNotNull())
     s = s.groupBy("MID", "timestamp", "status_label").agg(F.count(F.lit(1)).alias("_ns"))
     r = r.groupBy("MID", "timestamp", "rul_pred").agg(F.count(F.lit(1)).alias("_nr"))
-    pairs = s.join(r, ["MID", "timestamp"], "inner").withColumn("_n", F.col("_ns") * F.col("_nr"))
-    # Copies are generated in chunks of at most COPY_CHUNK rows, so even a key
-    # repeated tens of thousands of times never builds one giant array.
-    chunk = F.lit(COPY_CHUNK).cast("long")
-    chunks = pairs.select(
-        "MID", "timestamp", "status_label", "rul_pred", "_n",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / chunk).cast("long"))).alias("_c"),
-    )
-    size = F.least(chunk, F.col("_n") - F.col("_c") * chunk)
-    return chunks.select(
-        "MID", "timestamp", "status_label", "rul_pred",
-        F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy"),
-    ).drop("_copy")
+    pairs = s.join(r, ["MID", "timestamp"], "inner")
+    copies = F.col("_ns") * F.col("_nr")
+    return repeat_rows(pairs, copies, COPY_CHUNK).select("MID", "timestamp", "status_label", "rul_pred")

@@ -197,3 +197,22 @@ def with_previous(
     out = join_on(local, carried, [BUCKET, *keys])
     prev = F.when(F.col("_lrn") == 1, F.col("_carry_v")).otherwise(F.col("_lprev"))
     return out.withColumn(out_name, prev).drop(BUCKET, "_lrn", "_lprev", "_blast", "_carry_v")
+
+
+COPY_CHUNK = 1_000_000
+
+
+def repeat_rows(df: DataFrame, count: Column, chunk: int | None = None) -> DataFrame:
+    """Each row repeated ``count`` times (none when ``count`` is 0 or less).
+
+    Copies are generated in chunks of at most ``chunk`` rows, so a row
+    repeated millions of times never builds one giant array in a task.
+    """
+    size = F.lit(chunk or COPY_CHUNK).cast("long")
+    n = count.cast("long")
+    cols = df.columns
+    chunked = df.withColumn("_n", n).where(F.col("_n") > 0).withColumn(
+        "_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / size).cast("long")))
+    )
+    take = F.least(size, F.col("_n") - F.col("_c") * size)
+    return chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), take))).select(*cols)

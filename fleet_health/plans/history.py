@@ -14,6 +14,7 @@ from fleet_health import schema as S
 from fleet_health.functions.columns import is_valid_timestamp_text, parse_number
 from fleet_health.operators import history as H
 from fleet_health.operators import profile as P
+from fleet_health.operators.ordered import repeat_rows
 from fleet_health.sources import tables as T
 from fleet_health.sources.storage import new_output_dir
 
@@ -76,16 +77,12 @@ def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
             lambda x: x.isNotNull(),
         ).alias("_reasons"),
-        bad_ts.alias("_bad_ts"),
-        bad_rul.alias("_bad_rul"),
     )
-    per_copy = reasons.select(
-        S.SOURCE, S.ROW_INDEX,
-        F.explode(F.array_repeat(F.col("_reasons"), F.col("_copies").cast("int"))).alias("_r"),
-    ).select(S.SOURCE, S.ROW_INDEX, F.explode("_r").alias("reason"))
-    repeats = reasons.where(F.col("_copies") > 1).select(
-        S.SOURCE, S.ROW_INDEX,
-        F.explode(F.array_repeat(F.lit("repeat"), (F.col("_copies") - 1).cast("int"))).alias("reason"),
+    per_copy = repeat_rows(reasons.where(F.size("_reasons") > 0), F.col("_copies")).select(
+        S.SOURCE, S.ROW_INDEX, F.explode("_reasons").alias("reason")
+    )
+    repeats = repeat_rows(reasons.where(F.col("_copies") > 1), F.col("_copies") - 1).select(
+        S.SOURCE, S.ROW_INDEX, F.lit("repeat").alias("reason")
     )
     rejected = per_copy.unionByName(repeats)
     out = new_output_dir(spark, "validate_history")

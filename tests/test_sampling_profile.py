@@ -108,3 +108,11 @@ def test_vectors_match_check_sql(spark, data_root):
     assert_same(training.assemble_features(spark, folder), folder, SQL.ASSEMBLE_FEATURES_SQL)
     assert_same(training.scale_features(spark, folder), folder, SQL.SCALE_FEATURES_SQL)
     assert_same(training.row_counts(spark, folder), folder, SQL.ROW_COUNTS_SQL)
+
+
+def test_repeat_rows_in_chunks(spark):
+    from fleet_health.operators.ordered import repeat_rows
+
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 1), ("d", -2)], "k string, n int")
+    got = repeat_rows(df, F.col("n"), chunk=3).groupBy("k").count().collect()
+    assert {r["k"]: r["count"] for r in got} == {"a": 7, "c": 1}

@@ -10,6 +10,7 @@ checkpoint location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleet_health.plans.training import saved_models
 from fleet_health.sources import messages as MSG
@@ -66,12 +67,17 @@ def motor_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream emits each minute once the watermark has passed it; when the
     replay ends, the minutes still open are completed from the same
-    aggregation in batch.
+    aggregation in batch, over only the messages that arrived after the
+    final watermark less one minute (the filter reaches the scan).
     """
     out = new_output_dir(spark, "motor_message_rates")
     topic = _topic(data_dir, "reading_messages")
     stream = MSG.stream_messages(spark, topic)
     q = J.start_message_rates(stream, f"{out}/windows", f"{out}/checkpoint", trigger="availableNow")
     q.awaitTermination()
-    open_windows = J.message_rate_windows(MSG.read_messages(spark, topic))
+    tail = MSG.read_messages(spark, topic)
+    since = J.open_since(q)
+    if since is not None:
+        tail = tail.where(F.col("timestamp") >= F.lit(since))
+    open_windows = J.message_rate_windows(tail)
     return J.read_message_rates(spark, f"{out}/windows", open_windows)

@@ -310,6 +310,26 @@ def start_message_rates(
     return _start(message_rate_windows(messages, watermark), publish, checkpoint, trigger, "append")
 
 
+def open_since(query: StreamingQuery, window_seconds: int = 60):
+    """Earliest arrival time that can still belong to a window the query has not emitted.
+
+    A window ``[s, s + width)`` is emitted once the watermark passes its end,
+    so only windows starting after ``watermark - width`` can still be open.
+    Returns a UTC ``datetime``, or None when the query reported no watermark.
+    """
+    import datetime as dt
+
+    marks = [
+        p.get("eventTime", {}).get("watermark")
+        for p in (query.recentProgress or [])
+        if p.get("eventTime", {}).get("watermark")
+    ]
+    if not marks:
+        return None
+    last = dt.datetime.strptime(marks[-1], "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
+    return last - dt.timedelta(seconds=window_seconds)
+
+
 def read_message_rates(spark: SparkSession, sink: str, open_windows: DataFrame | None = None) -> DataFrame:
     """Emitted motor-minutes, plus ``open_windows`` not emitted yet when given.
 

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,27 +23,31 @@ from fleet_health.llm.texts import add_columns, load_documents
 
 #: Hashes kept for each document.
 KEPT = 128
+#: State of a phrase without bytes.
+START = 84696351
 
 
-def parse_phrases(data: bytes, phrases: set[bytes], pending: bytes = b"") -> bytes:
-    """Add the phrases of ``data`` to the set; returns the unfinished last phrase.
+def parse_phrases(data: bytes, phrases: set[int], before: set[int] | frozenset = frozenset(), at: int = START) -> int:
+    """Add the phrases of ``data`` that ``before`` lacks to the set.
 
-    Parsing can go on with more data from that phrase.
+    A phrase stands as a 30-bit hash that grows with each byte, so no pieces
+    of text are copied.  Returns the state of the unfinished last phrase, from
+    which parsing can go on with more data.
     """
-    data, begin = pending + data, 0
-    for end in range(len(pending) + 1, len(data) + 1):
-        phrase = data[begin:end]
-        if phrase not in phrases:
-            phrases.add(phrase)
-            begin = end
-    return data[begin:]
+    for byte in data:
+        at = (at * 16777619 ^ byte) & 0x3FFFFFFF
+        if at not in phrases and at not in before:
+            phrases.add(at)
+            at = START
+    return at
 
 
-def smallest_hashes(phrases: set[bytes], pending: bytes = b"", kept: int = KEPT) -> np.ndarray:
-    """The ``kept`` smallest 32-bit hashes of the phrases, rising."""
-    every = phrases | {pending} if pending else phrases
-    hashes = np.unique(np.fromiter(map(xxhash.xxh32_intdigest, every), np.uint32, len(every)))
-    return hashes[:kept]
+def smallest_hashes(phrases: set[int], kept: int = KEPT) -> np.ndarray:
+    """The ``kept`` smallest hashes of the phrases, rising, mixed so that their order says nothing about the text."""
+    mixed = np.fromiter(phrases, np.uint32, len(phrases)) * np.uint32(2654435769)
+    mixed = (mixed ^ mixed >> np.uint32(15)) * np.uint32(2246822519)
+    mixed ^= mixed >> np.uint32(13)
+    return np.sort(np.partition(mixed, kept)[:kept] if len(mixed) > kept else mixed)
 
 
 def likeness(a: np.ndarray, b: np.ndarray, kept: int = KEPT) -> float:
@@ -69,9 +72,9 @@ def fingerprint_documents(df: DataFrame, text: str = "text", keep: list[str] | N
     """
 
     def mark(text: str | None) -> str:
-        phrases: set[bytes] = set()
-        pending = parse_phrases((text or "").encode("utf-8"), phrases)
-        return to_text(smallest_hashes(phrases, pending))
+        phrases: set[int] = set()
+        parse_phrases((text or "").encode("utf-8"), phrases)
+        return to_text(smallest_hashes(phrases))
 
     return add_columns(df, [text], "fingerprint string", lambda: lambda texts: [[mark(t) for t in texts]], keep)
 
@@ -83,13 +86,15 @@ class _Parsed:
         self.doc_id, self.text = doc_id, text or ""
         self.changed = len(self.text) // 2
         self.same = self.text[: len(self.text) - self.changed]
-        self.phrases: set[bytes] = set()
-        self.pending = parse_phrases(self.same.encode("utf-8"), self.phrases)
+        self.phrases: set[int] = set()
+        self.state = parse_phrases(self.same.encode("utf-8"), self.phrases)
+        self.smallest = smallest_hashes(self.phrases)
         self.hashes = self._with(self.text[len(self.same) :])
 
     def _with(self, rest: str) -> np.ndarray:
-        phrases = set(self.phrases)
-        return smallest_hashes(phrases, parse_phrases(rest.encode("utf-8"), phrases, self.pending))
+        more: set[int] = set()
+        parse_phrases(rest.encode("utf-8"), more, self.phrases, self.state)
+        return np.union1d(self.smallest, smallest_hashes(more))[:KEPT]
 
     def compared(self, following: _Parsed) -> tuple:
         rest = following.text[: self.changed]

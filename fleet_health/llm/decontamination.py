@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -123,33 +125,53 @@ def split_items(items: DataFrame, key: str = "item_id", text: str = "text") -> D
     )
 
 
-def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Rows for each test item that a text contains: the kept columns and the struct ``leak``.
+def index_items(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes over (key, question, answer), each of about ``INDEX_CHARS`` characters.
 
-    ``items`` holds (key, question, answer).  A leak has the item's key as
-    ``item_id``, the first word of the passage, its score and the overlaps.
-    Null and empty texts and items match nothing.  Items are indexed in groups
-    of about ``INDEX_CHARS`` characters, each searched by its own pass over
-    the texts, so no index grows with the benchmark.
+    However large the benchmark, only one such part passes through the driver
+    at a time.  Null and empty items are left out.
     """
     key, question, answer = items.columns
     filled = items.select(key, *(F.coalesce(c, F.lit("")).alias(c) for c in (question, answer)))
     filled = filled.filter(F.concat(question, answer).rlike(r"\w")).distinct()
     chars = filled.agg(F.sum(F.char_length(question) + F.char_length(answer))).first()[0] or 0
     groups = max(1, math.ceil(chars / INDEX_CHARS))
-    kind = f"leaks array<struct<item_id:{items.schema[key].dataType.simpleString()},word:int,score:double,question:double,answer:double>>"
-    kept = [c for c in (df.columns if keep is None else keep) if c.lower() != "leak"]
-    out = None
     for group in range(groups):
         part = filled.filter(F.pmod(F.xxhash64(question, answer), F.lit(groups)) == group)
-        index = ItemIndex(sorted(tuple(r) for r in part.collect()))
+        yield ItemIndex(sorted((tuple(r) for r in part.collect()), key=str))
+
+
+def find_leaks(df: DataFrame, items: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Rows for each test item that a text contains: the kept columns and the struct ``leak``.
+
+    ``items`` holds (key, question, answer).  A leak has the item's key as
+    ``item_id``, the first word of the passage, its score and the overlaps.
+    Null and empty texts match nothing.  Each index is searched by its own
+    pass over the texts.
+    """
+    kind = items.schema[items.columns[0]].dataType.simpleString()
+    field = f"_leaks array<struct<item_id:{kind},word:int,score:double,question:double,answer:double>>"
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() != "leak"]
+    parts = []
+    for index in index_items(items):
 
         def start(index=index):
             return lambda texts: [[index.search(t) for t in texts]]
 
-        found = add_columns(df, [text], kind, start, kept).select(*kept, F.explode("leaks").alias("leak"))
-        out = found if out is None else out.union(found)
-    return out
+        parts.append(add_columns(df, [text], field, start, kept).select(*kept, F.explode("_leaks").alias("leak")))
+    return reduce(DataFrame.union, parts)
+
+
+def drop_leaks(df: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """Rows whose text contains none of the test items, with the columns they came with."""
+    clean = df
+    for index in index_items(items):
+
+        def start(index=index):
+            return lambda texts: [[bool(index.search(t)) for t in texts]]
+
+        clean = add_columns(clean, [text], "_leaks boolean", start).filter("not _leaks").select(*df.columns)
+    return clean
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

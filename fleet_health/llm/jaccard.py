@@ -149,13 +149,21 @@ def similar_sets(pairs: DataFrame, rows: DataFrame, sets_of: Callable[[DataFrame
     return both.filter(shared * 100 >= union * percent).select("a", "b").distinct()
 
 
-def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
+def link_similar(
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    size: int = 4,
+    percent: int = 85,
+    mark: Column | None = None,
+) -> DataFrame:
     """Group documents whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns (key, ``n_shingles``, ``component_id``) for each input row: the
     size of its set and the smallest key reachable over links, its own
     included.  Links between different sets are exact; equal sets are one
     node.  Documents without words, and rows without a key, link with nothing.
+    ``mark`` is a value of each input row to return as ``mark`` with it.
     """
     common, counts = common_shingles(df, text, size)
 
@@ -168,9 +176,9 @@ def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size: i
 
         return describe
 
-    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.lit(0) if mark is None else mark).alias("mark"))
     fields = "n int, node long, matches int, prefix array<long>"
-    rows = cut_lineage(add_columns(source, ["text"], fields, start, keep=["key"]))
+    rows = cut_lineage(add_columns(source, ["text"], fields, start, keep=["key", "mark"]))
     known = rows.filter("node is not null and key is not null")
 
     def sets_of(keys: DataFrame) -> DataFrame:
@@ -227,9 +235,27 @@ def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text", size: i
         col("key").alias(key),
         col("n").cast("long").alias("n_shingles"),
         F.when(col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id"),
+        *([] if mark is None else ["mark"]),
     )
 
 
+def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near-equal texts, the one with the smallest key, with the columns it came with.
+
+    Rows that repeat both key and text count once.  Rows without a key or
+    without words stay.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(text))
+    linked = link_similar(df, key, text, size, percent, mark=F.xxhash64(text))
+    spare = linked.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
+    same = (hashed[key] == F.col("_key")) & (hashed["_hash"] == F.col("_mark"))
+    kept = hashed.join(broadcast_if_small(cut_lineage(spare.distinct()), BROADCAST_KEYS), same, "left_anti")
+    times = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"), F.xxhash64(text).alias("_mark")).count()
+    repeated = broadcast_if_small(cut_lineage(times.filter("count > 1").drop("count")), BROADCAST_KEYS)
+    once = kept.join(repeated, same, "left_anti")
+    return once.union(kept.join(repeated, same, "left_semi").dropDuplicates([key, "_hash"])).select(*df.columns)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal documents: four-word runs, similarity 0.85 or more."""
     return link_similar(load_documents(spark, folder))

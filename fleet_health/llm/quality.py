@@ -124,18 +124,26 @@ def train_quality(
     return QualityModel(good, bad, *_calibrate(table[:, 1:], table[:, 0]))
 
 
-def score_quality(df: DataFrame, model: QualityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def score_quality(
+    df: DataFrame, model: QualityModel, text: str = "text", score: str = "score", keep: list[str] | None = None
+) -> DataFrame:
     """Add ``score``, the probability that a whole text is good, from 0 to 1.
 
     Null counts as empty, and empty texts get a score too.  Equal texts have
-    equal scores.  An input column named ``score`` is replaced.
+    equal scores.  An input column with the new column's name is replaced.
     """
 
     def start():
         sizes = CompressedSizes(model.good, model.bad)
         return lambda texts: [model.scores(np.array([sizes(t) for t in texts], dtype=float).reshape(-1, 4))]
 
-    return add_columns(df, [text], "score double", start, keep)
+    return add_columns(df, [text], f"`{score}` double", start, keep)
+
+
+def drop_low_quality(df: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """Rows whose text scores ``THRESHOLD`` or more, with the columns they came with."""
+    scored = score_quality(df, model, text, "_quality")
+    return scored.filter(F.col("_quality") >= THRESHOLD).select(*df.columns)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -26,7 +27,7 @@ from fleet_health.llm.texts import add_columns, load_documents
 #: Stands for a space in pieces.
 SPACE = "▁"
 #: Distinct word-like segments, and the longest ones, that a task remembers.
-REMEMBERED, LONGEST = 400_000, 48
+REMEMBERED, LONGEST = 1_000_000, 48
 
 
 def read_model(path: str) -> bytes:
@@ -98,11 +99,14 @@ class PieceCodec(dict):
         return path
 
     def __missing__(self, segment: str) -> bytes:
-        out: list[int] = []
+        out = array("i")
         for piece in self._pieces(segment):
             known = self._ids.get(piece)
-            out += [known] if known is not None else [self._bytes[b] for b in piece.encode("utf-8")]
-        ids = np.array(out, dtype=np.int32).tobytes()
+            if known is None:
+                out.extend(self._bytes[b] for b in piece.encode("utf-8"))
+            else:
+                out.append(known)
+        ids = out.tobytes()
         if len(segment) <= LONGEST:
             if len(self) >= self._remembered:
                 self.clear()

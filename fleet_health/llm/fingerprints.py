@@ -122,7 +122,7 @@ def with_next_rows(df: DataFrame, key: str, pieces: int) -> DataFrame:
     number = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
     at = df.select(F.col(key).cast("double").alias("at")).filter("at is not null")
     limits = at.approxQuantile("at", [i / pieces for i in range(1, pieces)], 0.2 / pieces) if pieces > 1 else []
-    cuts = [float("-inf"), *sorted(set(limits)), float("inf")]
+    cuts = [float("-inf"), *sorted({0.0, *limits}), float("inf")]  # also without limits there are two ranges
     cut = Bucketizer(splits=cuts, inputCol="_at", outputCol="_piece").transform(df.withColumn("_at", number))
     firsts = cut.groupBy("_piece").agg(F.min("_at").alias("_at")).orderBy("_piece").collect()
     before = [(first["_at"], firsts[i - 1]["_piece"]) for i, first in enumerate(firsts)]

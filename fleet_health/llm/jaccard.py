@@ -245,15 +245,15 @@ def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", siz
     Rows that repeat both key and text count once.  Rows without a key or
     without words stay.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(text))
+    same = ["key", "mark"]
+    rows = df.select(F.struct(*df.columns).alias("row"), F.col(key).alias("key"), F.xxhash64(text).alias("mark"))
     linked = link_similar(df, key, text, size, percent, mark=F.xxhash64(text))
-    spare = linked.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key"), F.col("mark").alias("_mark"))
-    same = (hashed[key] == F.col("_key")) & (hashed["_hash"] == F.col("_mark"))
-    kept = hashed.join(broadcast_if_small(cut_lineage(spare.distinct()), BROADCAST_KEYS), same, "left_anti")
-    times = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"), F.xxhash64(text).alias("_mark")).count()
-    repeated = broadcast_if_small(cut_lineage(times.filter("count > 1").drop("count")), BROADCAST_KEYS)
-    once = kept.join(repeated, same, "left_anti")
-    return once.union(kept.join(repeated, same, "left_semi").dropDuplicates([key, "_hash"])).select(*df.columns)
+    spare = linked.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("key"), "mark").distinct()
+    kept = rows.join(broadcast_if_small(cut_lineage(spare), BROADCAST_KEYS), same, "left_anti")
+    times = rows.filter("key is not null").groupBy(same).count()
+    repeated = broadcast_if_small(cut_lineage(times.filter("count > 1").select(same)), BROADCAST_KEYS)
+    once = kept.join(repeated, same, "left_anti").select("row")
+    return once.union(kept.join(repeated, same, "left_semi").dropDuplicates(same).select("row")).select("row.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ class LanguageModel:
 
 def _log_frequencies(counts: dict[str, np.ndarray]) -> tuple[dict[str, int], np.ndarray]:
     """Row of each key, and the rows: smoothed log frequency in each language."""
-    table = np.array(list(counts.values()), dtype=float).reshape(len(counts), -1) + 0.1
+    table = np.array(list(counts.values()) or np.empty((0, 1)), dtype=float) + 0.1
     return {key: row for row, key in enumerate(counts)}, np.log(table / table.sum(0)).astype(np.float32)
 
 

@@ -16,7 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_health.llm.texts import load_documents
+from fleet_health.llm.texts import ascii_lower, load_documents
 
 #: Names of licenses that count wherever their words stand side by side.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -57,7 +57,7 @@ def normal_text(text: Column) -> Column:
 
     A word is a run of ASCII letters and digits and of any characters beyond ASCII.
     """
-    words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    words = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     return F.concat(F.lit(" "), F.trim(words), F.lit(" "))
 
 
@@ -79,10 +79,11 @@ def _phrase_starts(normal: Column, phrase: str) -> Column:
 
 
 def index_notices(normal: DataFrame) -> DataFrame:
-    """The positional index (word, notice, place, bit): each notice's rarest words in these texts.
+    """The positional index (word, notice, place, bit, indexed): each notice's rarest words in these texts.
 
     ``normal`` has the column ``words``.  At most ``INDEXED_WORDS`` rows for
-    each notice, whatever the number of texts.
+    each notice, whatever the number of texts; ``indexed`` is how many it has.
+    Words that no text holds could never agree and are left out.
     """
     vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
     held = normal.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
@@ -90,9 +91,9 @@ def index_notices(normal: DataFrame) -> DataFrame:
     rows = []
     for notice, (_, text, _) in enumerate(NOTICES):
         words = text.split()
-        once = [(texts.get(w, 0), at, w) for at, w in enumerate(words) if words.index(w) == at]
-        rows += [(w, notice, at, 1 << bit) for bit, (_, at, w) in enumerate(sorted(once)[:INDEXED_WORDS])]
-    return normal.sparkSession.createDataFrame(rows, "word string, notice int, place int, bit long")
+        rarest = sorted((texts[w], at, w) for at, w in enumerate(words) if w in texts and words.index(w) == at)[:INDEXED_WORDS]
+        rows += [(w, notice, at, 1 << bit, len(rarest)) for bit, (_, at, w) in enumerate(rarest)]
+    return normal.sparkSession.createDataFrame(rows, "word string, notice int, place int, bit long, indexed int")
 
 
 def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -112,11 +113,9 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         words.select("key", "hash", F.posexplode("words").alias("at", "word"))
         .join(F.broadcast(index), "word")
         .groupBy("key", "hash", "notice", (F.col("at") - F.col("place")).alias("begin"))
-        .agg(F.bit_count(F.bit_or("bit")).alias("agreeing"))
+        .agg((F.bit_count(F.bit_or("bit")) / F.max("indexed")).alias("share"))
     )
-    sizes = {n: min(INDEXED_WORDS, len(set(NOTICES[n][1].split()))) for n in range(len(NOTICES))}
-    share = F.col("agreeing") / F.element_at(F.array(*(F.lit(sizes[n]) for n in sizes)), F.col("notice") + 1)
-    aligned = hits.withColumn("share", share).filter(F.col("share") >= AGREEING)
+    aligned = hits.filter(F.col("share") >= AGREEING)
     voted = aligned.groupBy("key", "hash").agg(F.collect_set("notice").alias("notices"), F.max("share").alias("share"))
 
     starts = F.concat(*(_phrase_starts(F.col("normal"), p) for p in PHRASES))

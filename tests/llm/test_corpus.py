@@ -41,7 +41,7 @@ def test_license_names_and_notices(spark):
         (7, 6, 1, 4, 4, "apache", "apache"),
     ]
     rest = {(r.doc_id, r.n_words): (r.labels, r.first_word) for r in got if not r.n_base}
-    assert rest == {(2, 17): ("mit", None), (3, 10): ("", None), (4, 0): ("", None), (5, 0): ("", None), (7, 3): ("", None)}
+    assert rest == {(2, 16): ("mit", None), (3, 10): ("", None), (4, 0): ("", None), (5, 0): ("", None), (7, 3): ("", None)}
     assert len(got) == len(rows)
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

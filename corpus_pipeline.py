@@ -16,7 +16,7 @@ from fleet_health.llm.decontamination import drop_leaks, split_items
 from fleet_health.llm.jaccard import keep_one_of_each
 from fleet_health.llm.quality import drop_low_quality, train_quality
 from fleet_health.llm.secrets import redact_secrets
-from fleet_health.llm.sentencepiece import decode_ids, encode_texts, read_model
+from fleet_health.llm.sentencepiece import encode_and_decode, read_model
 from fleet_health.llm.texts import in_fold
 from fleet_health.sources.storage import new_output_dir
 from fleet_health.sources.tables import load_table
@@ -48,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their token ids; ``text`` becomes what the ids decode to."""
     model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return decode_ids(encode_texts(docs, model), model).withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode_and_decode(docs, model).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

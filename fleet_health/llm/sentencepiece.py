@@ -27,7 +27,7 @@ from fleet_health.llm.texts import add_columns, load_documents
 #: Stands for a space in pieces.
 SPACE = "▁"
 #: Distinct word-like segments, and the longest ones, that a task remembers.
-REMEMBERED, LONGEST = 1_000_000, 48
+REMEMBERED, LONGEST = 150_000, 48
 
 
 def read_model(path: str) -> bytes:
@@ -55,7 +55,7 @@ class PieceCodec(dict):
             if self._merge(piece) == [piece]:  # others can never come out of merging
                 self._matches.add_word(piece, piece)
         self._matches.make_automaton()
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = lru_cache(maxsize=remembered)(self._fits)
         # no piece goes on after a space or holds these characters: texts can be cut there
         apart = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self._ids))
         whole = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
@@ -149,6 +149,25 @@ def decode_ids(df: DataFrame, model: bytes, ids: str = "ids", text: str = "text"
     return add_columns(df, [ids], f"`{text}` string", start)
 
 
+def encode_and_decode(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+    """Add each row's piece ids and replace its text by what they decode to, in one pass over the texts.
+
+    Null and empty texts get an empty array and an empty text.  An input
+    column named like ``ids`` is replaced.
+    """
+
+    def start():
+        codec = PieceCodec(model)
+
+        def both(texts):
+            encoded = [codec.encode(t) for t in texts]
+            return [encoded, [codec.decode(i.tolist()) for i in encoded]]
+
+        return both
+
+    return add_columns(df, [text], f"`{ids}` array<int>, `{text}` string", start)
+
+
 def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again; returns token counts and digests of both results.
 

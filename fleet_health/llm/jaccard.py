@@ -31,7 +31,7 @@ from fleet_health.sources.storage import cut_lineage
 #: The order puts the commonest n-grams last: those met this often at least, as many as this at most.
 COMMON, COMMON_KEPT = 10, 500_000
 #: N-grams counted together within a task; what occurs fewer than ``SEEN`` times among them is not reported.
-COUNTED, SEEN = 4_000_000, 3
+COUNTED, SEEN = 2_000_000, 3
 #: Most prefix members a pair may have to share.
 MOST_MATCHES = 6
 #: Posting lists from this length on are first compared with their centre.

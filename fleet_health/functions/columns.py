@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # an optional exponent (JSON writers use one for very small or large values).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A number cell: a decimal number or NaN, with nothing but spaces around it.
+NUMBER_CELL = rf"^ *(NaN|{DECIMAL_PATTERN[1:-1]}) *\z"
+
 # Exact shape of an event timestamp text: yyyy-MM-dd HH:mm:ss.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -29,10 +32,11 @@ def is_decimal_text(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Text cell to double: spaces trimmed, ``NaN`` is NaN, blank or other text is null.
 
-    ``try_cast`` never fails the job on a status word such as ``Bad Input``;
-    it yields null instead, which is what a dirty sensor cell should become.
+    Only decimal notation counts: a status word such as ``Bad Input``, and
+    forms that a plain cast would take, such as ``12d``, ``0x1p3`` or
+    ``Infinity``, become null and never fail the job.
     """
-    return F.trim(_col(text)).try_cast("double")
+    return F.regexp_extract(_col(text), NUMBER_CELL, 1).try_cast("double")
 
 
 def round_half_up(x: Column | str, scale: int = 3) -> Column:

@@ -25,12 +25,14 @@ from fleet_health.sources import messages as MSG
 from fleet_health.sources import tables as T
 from fleet_health.sources.storage import new_output_dir, stable_output_dir
 
+#: Most rows that training uses unless the caller says otherwise.
 CAP = 100_000
 
 
-def capped_rows(spark: SparkSession, data_dir: str, with_runs: bool = False) -> DataFrame:
-    """Complete rows capped at ``CAP`` keys by the seeded hash of ``source#_c0``."""
-    return SP.cap_rows(complete_rows(spark, data_dir, with_runs), CAP)
+def capped_rows(spark: SparkSession, data_dir: str, with_runs: bool = False, max_rows: int | None = CAP) -> DataFrame:
+    """Complete rows capped at ``max_rows`` keys by the seeded hash of ``source#_c0``; all of them for ``None``."""
+    rows = complete_rows(spark, data_dir, with_runs)
+    return rows if max_rows is None else SP.cap_rows(rows, max_rows)
 
 
 def cap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +105,19 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         scaled.unpersist()
 
 
-def _train_test(spark: SparkSession, data_dir: str, by_run: bool = False):
+def _train_test(spark: SparkSession, data_dir: str, by_run: bool = False, max_rows: int | None = CAP):
     """Capped, split training rows, spread over the cluster's cores and persisted.
 
-    The cap bounds the rows (about 100,000), so hash-partitioning them by
-    row key over ``defaultParallelism`` partitions is a small shuffle that
-    lets every model pass use all cores; sorting within partitions keeps
-    the fitted models reproducible from run to run.
+    Up to ``CAP`` rows are hash-partitioned by row key over all cores.  With a
+    higher cap or none, the partitions grow in number with the rows, about
+    ``CAP`` in each.  Sorting within partitions keeps the fitted models
+    reproducible from run to run.
     """
-    capped = capped_rows(spark, data_dir, with_runs=by_run)
+    capped = capped_rows(spark, data_dir, by_run, max_rows)
     tagged = SP.split_by_run(capped) if by_run else SP.split_rows(capped)
     parts = max(1, spark.sparkContext.defaultParallelism)
+    if max_rows is None or max_rows > CAP:
+        parts = max(parts, -(-capped.count() // CAP))
     tagged = (
         tagged.withColumn("_row", SP.row_key())
         .repartition(parts, "_row")
@@ -129,9 +133,9 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
     return stable_output_dir(spark, "models", digest)
 
 
-def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP) -> DataFrame:
     """Fit the deployed forest of hours left, save it, reload it and report held-out R squared."""
-    tagged, train, test = _train_test(spark, data_dir)
+    tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_rul(train, S.SENSORS, "forest")
         path = model_path or f"{_model_dir(spark, data_dir)}/forest_rul"
@@ -152,9 +156,9 @@ def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None
         tagged.unpersist()
 
 
-def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP) -> DataFrame:
     """Fit the deployed failure classifier, save, reload and report accuracy and majority rate."""
-    tagged, train, test = _train_test(spark, data_dir)
+    tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_failure(train, S.SENSORS)
         path = model_path or f"{_model_dir(spark, data_dir)}/forest_failure"
@@ -175,9 +179,9 @@ def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str
         tagged.unpersist()
 
 
-def compare_rul_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_rul_models(spark: SparkSession, data_dir: str, max_rows: int | None = CAP) -> DataFrame:
     """Held-out R squared of linear, forest and boosted-tree models on one split."""
-    tagged, train, test = _train_test(spark, data_dir)
+    tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
     try:
         counts = tagged.groupBy().agg(
             F.count_if(F.col("split") == "train").alias("train_rows"),
@@ -193,9 +197,9 @@ def compare_rul_models(spark: SparkSession, data_dir: str) -> DataFrame:
         tagged.unpersist()
 
 
-def train_rul_forest_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rul_forest_by_run(spark: SparkSession, data_dir: str, max_rows: int | None = CAP) -> DataFrame:
     """Fit the RUL forest holding out whole runs; report rows, runs and held-out R squared."""
-    tagged, train, test = _train_test(spark, data_dir, by_run=True)
+    tagged, train, test = _train_test(spark, data_dir, by_run=True, max_rows=max_rows)
     try:
         model = M.fit_rul(train, S.SENSORS, "forest")
         M.save_model(model, f"{new_output_dir(spark, 'train_rul_forest_by_run')}/forest_rul_by_run")

@@ -69,6 +69,18 @@ def set_hash(hashes: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(hashes.tobytes())).astype(np.int64))
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """A sketch of about one bit a member: whether an odd number of members falls on each bit.
+
+    Two sketches differ in no more bits than their sets differ in members.
+    The width is a power of two; the exclusive or of a sketch's halves is the
+    sketch of half the width.
+    """
+    width = 64 << max(0, (len(hashes) - 1).bit_length() - 6)
+    odd = np.bincount((hashes & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def common_shingles(df: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Common n-grams by hash, and how often they occur in different sets.
 
@@ -134,13 +146,36 @@ def _of_like_size(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two parity sketches differ, at the smaller width; null if one is over twice as wide."""
+
+    def xor(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    def fold(x: Column, other: Column) -> Column:
+        half = F.greatest((F.size(x) / 2).cast("int"), F.lit(1))
+        return F.when(F.size(x) > F.size(other), xor(F.slice(x, 1, half), F.slice(x, half + 1, half))).otherwise(x)
+
+    return F.aggregate(xor(fold(a, b), fold(b, a)), F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def similar_sets(pairs: DataFrame, rows: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set hashes whose full sets are similar enough.
 
-    Only the texts behind the pairs are read: one for each set.
+    Pairs whose sketches already differ too much are put aside first.  For the
+    others the texts are read, one for each set, and the full sets compared.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")).select("key").distinct()
+    sketches = rows.join(_nodes(pairs), "node", "left_semi").groupBy("node")
+    sketches = cut_lineage(sketches.agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+    left, right = (sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab")
+    differ = F.coalesce(_differing_bits(F.col("bits_a"), F.col("bits_b")), F.lit(0)).cast("long")
+    like = differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")).cast("long") * (100 - percent)
+    pairs = cut_lineage(pairs.join(left, "a").join(right, "b").filter(like).select("a", "b"))
+    keys = sketches.join(_nodes(pairs), "node", "left_semi").select("key").distinct()
     sets = sets_of(broadcast_if_small(cut_lineage(keys), BROADCAST_KEYS))
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
     both = pairs.select("a", "b").join(left, "a").join(right, "b")
@@ -172,12 +207,12 @@ def link_similar(
             sets = [shingle_hashes(t, size) for t in texts]
             chosen = [choose_prefix(s, common, counts, percent) if len(s) else (0, s) for s in sets]
             nodes = [set_hash(s) if len(s) else None for s in sets]
-            return [[len(s) for s in sets], nodes, [m for m, _ in chosen], [p.astype(np.int64) for _, p in chosen]]
+            return [[len(s) for s in sets], nodes, [m for m, _ in chosen], [p.astype(np.int64) for _, p in chosen], [parity_bits(s) for s in sets]]
 
         return describe
 
     source = df.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.lit(0) if mark is None else mark).alias("mark"))
-    fields = "n int, node long, matches int, prefix array<long>"
+    fields = "n int, node long, matches int, prefix array<long>, bits array<long>"
     rows = cut_lineage(add_columns(source, ["text"], fields, start, keep=["key", "mark"]))
     known = rows.filter("node is not null and key is not null")
 

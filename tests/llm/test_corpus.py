@@ -144,6 +144,21 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == groups_by_force(rows, size, percent)
 
 
+def test_sketches_never_differ_more_than_sets(spark):
+    """Widths equal, one fold apart (65 members against 60) and further apart (no figure)."""
+    rnd = random.Random(1)
+    words = [str(i) for i in range(4000)]
+    pairs = []
+    for n, m in [(60, 60), (65, 60), (60, 65), (1000, 1100), (1, 1), (0, 3), (10, 3000)]:
+        texts = [" ".join(words[:n]), " ".join(rnd.sample(words[: m + 5], m))]
+        pairs.append([jaccard.shingle_hashes(t, 1) for t in texts])
+    rows = [[len(set(a) ^ set(b)), *(jaccard.parity_bits(x).tolist() for x in (a, b))] for a, b in pairs]
+    df = spark.createDataFrame(rows, "members int, a array<long>, b array<long>")
+    got = df.select("members", jaccard._differing_bits(F.col("a"), F.col("b"))).collect()
+    assert [bits is None for _, bits in got] == [False] * 6 + [True]
+    assert all(bits <= members and (members - bits) % 2 == 0 for members, bits in got[:-1])
+
+
 def test_one_of_each_group_stays(spark):
     rnd = random.Random(3)
     a, b = text_of(rnd, 60), text_of(rnd, 60)

@@ -8,8 +8,8 @@ prefix, and a pair must then share as many prefix members more before its full
 sets are compared.  No link is lost.
 
 Long posting lists are not expanded into pairs.  Their members are first
-compared with one central member; two that both prove similar to it are
-connected already, and only pairs with others remain to be tried.
+compared with one central member; those that this connects with it, directly or
+through others, are one group already, and only pairs with the rest remain.
 """
 
 from __future__ import annotations
@@ -236,13 +236,15 @@ def link_similar(
     long = shared.filter((F.col("listed") >= LONG_LIST) & (F.col("node") != F.col("centre.node")))
     spokes = long.filter(_of_like_size(F.col("n"), F.col("centre.n"), percent))
     spokes = cut_lineage(spokes.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
-    near_centre = cut_lineage(similar_sets(spokes, known, sets_of, percent))
-
-    joined = near_centre.select(F.col("a").alias("node"), F.col("b").alias("to"), F.lit(True).alias("near"))
-    member = shared.withColumn("to", F.col("centre.node")).join(joined, ["node", "to"], "left")
+    # Members that these links connect with their list's centre, directly or not, need no comparing with each other.
+    linked = connect(similar_sets(spokes, known, sets_of, percent))
+    centres = linked.select(F.col("node").alias("to"), F.col("root").alias("centre_root"))
+    member = shared.withColumn("to", F.col("centre.node")).join(linked, "node", "left").join(centres, "to", "left")
+    root = F.coalesce("root", "node")
     is_centre = (F.col("listed") >= LONG_LIST) & (F.col("node") == F.col("to"))
     member = member.select(
-        "token", "node", "n", "matches", "at", F.coalesce("near", is_centre).alias("near"), is_centre.alias("centre")
+        "token", "node", "n", "matches", "at", root.alias("root"),
+        (root == F.coalesce("centre_root", "to")).alias("near"), is_centre.alias("centre"),
     )
     x, y = member.filter("not near").alias("x"), member.filter("not centre").alias("y")
     col = F.col
@@ -250,6 +252,7 @@ def link_similar(
     matches = F.least("x.matches", "y.matches")
     conditions = [
         col("x.token") == col("y.token"),
+        col("x.root") != col("y.root"),
         col("y.near") & (col("x.node") != col("y.node")) | (col("x.node") < col("y.node")),
         _of_like_size(col("x.n"), col("y.n"), percent),
         col("x.at") < col("x.n") - needed + matches,
@@ -260,7 +263,7 @@ def link_similar(
     )
     candidates = met.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("matches").alias("matches"))
     pairs = cut_lineage(candidates.filter("met >= matches").select("a", "b"))
-    roots = connect(near_centre.union(similar_sets(pairs, known, sets_of, percent)))
+    roots = connect(similar_sets(pairs, known, sets_of, percent).union(linked))
 
     firsts = known.groupBy("node").agg(F.min("key").alias("first")).join(roots, "node", "left")
     firsts = firsts.withColumn("root", F.coalesce("root", "node"))

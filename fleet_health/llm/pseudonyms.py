@@ -24,7 +24,7 @@ PATTERNS = {
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
                r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
     "social": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
-    "phone": r"(?:(?<![0-9])\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|(?<![0-9])[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
+    "phone": r"(?:(?<![0-9])\+?1[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[1-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -135,8 +135,9 @@ def pseudonym(value: Column, key: str) -> Column:
     def plain(code: Column, i: Column) -> Column:
         return _cell(code, *digit)
 
-    def of_phone(code: Column, i: Column) -> Column:  # area and exchange begin with 2 to 9
-        return F.when(i % 3 == 0, F.when(i < 6, _cell(code, 50, 8)).otherwise(_cell(code, *digit))).otherwise(_cell(code, *digit))
+    def of_phone(code: Column, i: Column) -> Column:  # area and exchange that begin with 2 to 9 stay so, as do others
+        first = F.when(code < 50, _cell(code, 48, 2)).otherwise(_cell(code, 50, 8))
+        return F.when(i.isin(0, 3), first).otherwise(_cell(code, *digit))
 
     def of_social(code: Column, i: Column) -> Column:  # no group becomes all zeros, no area 666 or 9xx
         return F.when(i == 0, _cell(code, code, 1)).when(i.isin(2, 4, 8) & (code > 48), _cell(code, 49, 9)).when(

@@ -77,6 +77,18 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert other != got[1].text
 
 
+def test_phone_codes_begin_with_any_digit(spark):
+    numbers = ["+1 (017) 555-7713", "+1 (132) 555-1352", "602-155-9039", "012.055.9039"]
+    df = spark.createDataFrame([(n,) for n in numbers], "text string")
+    got = [r.text for r in pseudonyms.pseudonymise(df, "made-up key").collect()]
+    assert all(new != old for new, old in zip(got, numbers, strict=True))
+    low = [[code[0] < "2" for code in re.findall(r"\d{3,4}", n)[:2]] for n in got]
+    assert low == [[True, False], [True, False], [False, True], [True, True]]
+    area = F.lpad((F.col("id") % 1000).cast("string"), 3, "0")
+    each = spark.range(1000).select(F.concat(area, F.lit("-555-0100")).alias("text"))
+    assert pseudonyms.pseudonymise(each, "made-up key").distinct().count() == 1000
+
+
 def test_permutation_is_one_to_one(spark):
     cells = F.array(pseudonyms._cell(F.col("id") / 25, 0, 7), pseudonyms._cell(F.col("id") % 25, 0, 25))
     moved = spark.range(175).select(pseudonyms.permute(cells, "made-up key").alias("v"))

@@ -20,13 +20,20 @@ from fleet_health.llm.texts import load_documents
 #: What may be personal, tried in this order at each place of a text.
 PATTERNS = {
     "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([/.])[0-9]{2}\1[0-9]{4})(?![0-9])",
+    "date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4})(?![0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
                r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
     "social": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "phone": r"(?:(?<![0-9])\+?1[ .-]?)?(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])[1-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
+#: Usual ways to write a card number: four groups of four, 4-6-5 or 4-6-4, and one unbroken run.
+FOURS = r"[1-9][0-9]{3}(?:[ -][0-9]{4}){3}(?![0-9])"
+USUAL = rf"{FOURS}|[1-9][0-9]{{3}}[ -][0-9]{{6}}[ -][0-9]{{4,5}}(?![0-9])|[1-9][0-9]{{12,18}}(?![0-9])"
+#: A space or hyphen after which no other value begins, so that numbers beside each other stay apart.
+GAP = rf"[ -](?!{USUAL}|{PATTERNS['date']}|{PATTERNS['address']}|{PATTERNS['social']}|{PATTERNS['phone']})"
+#: Four groups of four with one more short group: part of the card or not, which the checksum tells.
+FIVE = rf"{FOURS}{GAP}[0-9]{{3,4}}(?![0-9])"
+PATTERNS["card"] = rf"(?<![0-9])(?:{FIVE}|{USUAL}|[1-9](?:(?:{GAP})?[0-9]){{12,18}}(?![0-9]))"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 ROUNDS = 10
 #: Dates of these 196 years, seven calendar cycles of 28, are permuted among themselves.
@@ -97,16 +104,33 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(digits, worth), F.lit(0), lambda s, d: s + d)
 
 
+def _digits(value: Column) -> Column:
+    return F.transform(F.regexp_extract_all(value, F.lit("[0-9]"), F.lit(0)), lambda d: d.cast("int"))
+
+
+def _is_valid(value: Column) -> Column:
+    """Whether a number's last digit is its check digit."""
+    digits = _digits(value)
+    return (_luhn(F.slice(digits, F.lit(1), F.size(digits) - 1)) + F.element_at(digits, -1)) % 10 == 0
+
+
 def _card(value: Column, key: str) -> Column:
     """Keep the first digit, permute the rest and set the check digit anew; other numbers stay."""
-    digits = F.transform(F.regexp_extract_all(value, F.lit("[0-9]"), F.lit(0)), lambda d: d.cast("int"))
+    digits = _digits(value)
     body = F.slice(digits, F.lit(1), F.size(digits) - 1)
     new = permute(F.transform(body, lambda d, i: F.when(i == 0, _cell(d, d, 1)).otherwise(_cell(d, 0, 10))), key)
     # the check digit goes with its own array of one, so the permuted digits are worked out once
     whole = F.flatten(F.transform(F.array(new), lambda n: F.concat(n, F.array(F.pmod(-_luhn(n), F.lit(10))))))
-    valid = (_luhn(body) + F.element_at(digits, -1)) % 10 == 0
     text = _splice(F.split(value, "[0-9]", -1), F.transform(whole, lambda d: d.cast("string")))
-    return F.when(valid, text).otherwise(value)
+    return F.when(_is_valid(value), text).otherwise(value)
+
+
+def _card_beside(value: Column, key: str) -> Column:
+    """The same for a card that may have a short number before or after it, which stays."""
+    first, last = F.substr(value, F.lit(1), F.lit(19)), F.substr(value, F.lit(6), F.lit(19))
+    parts = F.when(F.length(value) == 24, F.array(first, last)).otherwise(F.array(first, value))
+    card = F.slice(F.when(value.rlike(f"^{FIVE}$"), F.filter(parts, _is_valid)).otherwise(F.array(value)), 1, 1)
+    return F.coalesce(F.get(F.transform(card, lambda c: F.replace(value, c, _card(c, key))), F.lit(0)), value)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -164,7 +188,7 @@ def pseudonym(value: Column, key: str) -> Column:
                 F.substr(value, F.lit(1), F.length(value) - F.length(number)), _characters(number, of_phone, f"{key}|phone")
             ),
         )
-        .otherwise(_card(value, f"{key}|card"))
+        .otherwise(_card_beside(value, f"{key}|card"))
     )
 
 

@@ -77,6 +77,21 @@ def test_pseudonyms_keep_format_and_link(spark):
     assert other != got[1].text
 
 
+def test_numbers_beside_a_card_stay_apart(spark):
+    """Made-up cards with security codes, expiry dates and other numbers around them."""
+    plain, fours, long = "4785380592391139", "4785 3805 9239 1139", "6222 0212 3456 7890 128"
+    assert luhn(plain) and luhn(long) and not luhn(long[:19])
+    around = ["{} 123", "{} 12/27", "7 {}", "12 34 {} 567", "2027 {}", "2027 {} 123", "{} 1227", "{}"]
+    texts = [(a, card) for card in (plain, fours) for a in around] + [("{}", long), ("{}", "6222-02123456-7890128"), ("{}", "3782 822463 10005")]
+    df = spark.createDataFrame([(i, a.format(card)) for i, (a, card) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(df, "made-up key").collect()}
+    for i, (a, card) in enumerate(texts):
+        found = re.fullmatch(a.replace("{}", "(.+)"), got[i])
+        assert found and found[1] != card and luhn(found[1]) and re.sub(r"\d", "0", found[1]) == re.sub(r"\d", "0", card), got[i]
+    pair = spark.createDataFrame([(f"{plain} 602-555-9039",), (f"12 34 602-555-9039 {fours}",), (f"{fours} 1984-02-29",)], "text string")
+    assert [r.n_replaced for r in pseudonyms.pseudonymise(pair, "made-up key").collect()] == [2, 2, 2]
+
+
 def test_phone_codes_begin_with_any_digit(spark):
     numbers = ["+1 (017) 555-7713", "+1 (132) 555-1352", "602-155-9039", "012.055.9039"]
     df = spark.createDataFrame([(n,) for n in numbers], "text string")

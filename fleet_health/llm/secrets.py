@@ -32,6 +32,12 @@ CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-
 SENSITIVE = re.compile(
     r"auth|bearer|cert|cookie|credential|key|passphrase|passw|private|pwd|secret|session|signature|token", re.IGNORECASE
 )
+#: What may part two pieces of one credential: a dot, or a line break, also an escaped one, with indentation.
+BREAK = re.compile(r"\.|[ \t]*(?:\r\n?|\n)[ \t]*|(?:\\r)?\\")
+#: Last line of an armoured key where it is too short, or without a digit, to stand for itself.
+LAST_LINE = re.compile(r"(?:\s+|(?:\\r)?\\n)([A-Za-z0-9+/=]{1,76})(?=(?:\s+|(?:\\r)?\\n)-----END )")
+#: Share of the novelty that does for each piece of a longer string; amid more key material, base64 adds just under its 6 bits.
+PIECE = 0.7
 
 #: What ordinary code near a credential looks like; loaded into the compressor before it measures.
 CODE_DICTIONARY = """
@@ -70,7 +76,10 @@ def find_secrets(
     leftmost and non-overlapping within their kind.  A string outside them is
     reported as ``novel`` when a sensitive word stands within ``reach``
     characters before it and it adds at least ``novelty`` compressed bytes for
-    each character.  Null counts as empty.
+    each character.  Strings parted by no more than a dot or a line break, as
+    in keys of many lines, are pieces of one: one sensitive word does for
+    all, one piece or the whole must have that novelty, and each piece
+    ``PIECE`` of it.  Null counts as empty.
     """
     if not text:
         return []
@@ -80,10 +89,22 @@ def find_secrets(
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     out = [(kind, a, b, meter(text, a, b)) for kind, a, b in found]
+    near: list[list[tuple[int, int]]] = []  # pieces of each string near a sensitive word
     for m in CANDIDATE.finditer(text) if DIGIT.search(text) else ():
-        a, b = m.span()
-        if SENSITIVE.search(text, max(0, a - reach), a) and not any(x < b and a < y for _, x, y in found):
-            if (cost := meter(text, a, b)) >= novelty:
+        if near and BREAK.fullmatch(text, near[-1][-1][1], m.start()):
+            near[-1].append(m.span())
+        elif SENSITIVE.search(text, max(0, m.start() - reach), m.start()):
+            near.append([m.span()])
+    for pieces in near:
+        costs = [meter(text, a, b) for a, b in pieces]
+        if max(costs) < novelty and meter(text, pieces[0][0], pieces[-1][1]) < novelty:
+            continue
+        last = LAST_LINE.match(text, pieces[-1][1])
+        if last:
+            pieces.append(last.span(1))
+            costs.append(meter(text, *last.span(1)))
+        for (a, b), cost in zip(pieces, costs, strict=True):
+            if (cost >= PIECE * novelty or (last and a == last.start(1))) and not any(x < b and a < y for _, x, y in found):
                 out.append(("novel", a, b, cost))
     return sorted(out, key=lambda s: (s[1], KINDS.index(s[0])))
 

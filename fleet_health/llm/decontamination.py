@@ -5,7 +5,9 @@ is a query against it.  Items lie in blocks, and for each word the index knows
 the largest score it can add within each block.  Postings are read only for
 the blocks where a passage's words could reach the threshold; most passages
 have none.  An item that is retrieved counts only if enough of its
-question and of its answer stand in the passage word for word.
+question and of its answer stand in the passage word for word.  Of a short
+answer, whose few runs of words one edit can break, it is enough that most
+words follow the question in order.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ STEP = 64
 RETRIEVED = 0.5
 #: Shares of the question's and the answer's three-word sequences that must occur.
 QUESTION, ANSWER = 0.6, 0.5
+#: Words up to which an answer is short, share of them that must follow in order, and words by which they may be displaced.
+SHORT, IN_ORDER, DISPLACED = 12, 2 / 3, 2
 #: Blocks of an index, and characters of test items held in one index.
 BLOCKS, INDEX_CHARS = 128, 1_000_000
 
@@ -40,6 +44,27 @@ def shingles(words: list[str], n: int = 3) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def in_order(part: list[str], words: list[str]) -> float:
+    """Largest share of the part's words that occur among the words in the same order."""
+    row = [0] * (len(words) + 1)
+    for p in part:
+        before = 0
+        for i, w in enumerate(words, 1):
+            before, row[i] = row[i], before + 1 if p == w else max(row[i], row[i - 1])
+    return row[-1] / len(part)
+
+
+def answer_follows(question: list[str], answer: list[str], words: list[str]) -> float:
+    """Share of a short answer's words that stand in order where the question's runs of words place it."""
+    runs = defaultdict(list)
+    for i in range(len(question) - 2):
+        runs[tuple(question[i : i + 3])].append(len(question) - i)
+    found = zip(range(len(words)), zip(words, words[1:], words[2:]))
+    starts = Counter(at + left for at, run in found for left in runs.get(run, ()))
+    near = (words[max(0, at - DISPLACED) : at + len(answer) + DISPLACED] for at in starts)
+    return max((in_order(answer, part) for part in near), default=0.0)
+
+
 class ItemIndex:
     """BM25 inverted index of test items with score bounds for blocks of items.
 
@@ -48,7 +73,8 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
-        self.items = [(key, shingles(WORD.findall(q.lower())), shingles(WORD.findall(a.lower()))) for key, q, a in items]
+        self.words = [(WORD.findall(q.lower()), WORD.findall(a.lower())) for _, q, a in items]
+        self.items = [(key, shingles(q), shingles(a)) for (key, _, _), (q, a) in zip(items, self.words, strict=True)]
         parts = []  # (item, words)
         for item, (_, q, a) in enumerate(items):
             words = WORD.findall(f"{q} {a}".lower())
@@ -104,8 +130,12 @@ class ItemIndex:
             for item, score in self.retrieve(np.unique(terms[start:end]), np.flatnonzero(could[passage]), slack).items():
                 key, question, answer = self.items[item]
                 around = max(STEP, len(question) + len(answer))
-                there = shingles(words[max(0, start - around) : end + around])
+                near = words[max(0, start - around) : end + around]
+                there = shingles(near)
                 q, a = (len(s & there) / len(s) if s else 1.0 for s in (question, answer))
+                if q >= QUESTION and a < ANSWER and len(self.words[item][1]) <= SHORT:
+                    share = answer_follows(*self.words[item], near)
+                    a = max(a, share) if share >= IN_ORDER else a
                 if q >= QUESTION and a >= ANSWER and score > best.get(item, {"score": 0.0})["score"]:
                     best[item] = {"item_id": key, "word": start, "score": score, "question": q, "answer": a}
         return [best[item] for item in sorted(best)]

@@ -129,6 +129,19 @@ def test_leaks_are_found_and_clean_texts_stay(spark):
     assert decontamination.drop_leaks(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_one_changed_word_hides_no_leak():
+    rnd = random.Random(11)
+    for n in range(15, 60):
+        item = text_of(rnd, n).split()
+        cut = n - max(3, n // 4)
+        index = decontamination.ItemIndex([(1, " ".join(item[:cut]), " ".join(item[cut:]))])
+        before, after = text_of(rnd, 90), text_of(rnd, 90)
+        for at in range(n):
+            edited = " ".join([*item[:at], "changed", *item[at + 1 :]])
+            assert [leak["item_id"] for leak in index.search(f"{before} {edited} {after}")] == [1], (n, at)
+        assert index.search(f"{before} {' '.join(item[:cut])} {after}") == []  # without its answer
+
+
 def groups_by_force(rows, size, percent):
     """Component of each row by comparing all pairs."""
     sets = []

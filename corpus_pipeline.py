@@ -23,9 +23,13 @@ from fleet_health.sources.tables import load_table
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from three folds of the labels in four."""
+    """Documents that the quality classifier accepts; it learns from three folds of the labels in four.
+
+    Where there are no labels to learn from, all documents stay.
+    """
     labels = load_table(spark, folder, "labels").filter(~in_fold(F.col("doc_id"), 4, 2))
-    return drop_low_quality(docs, train_quality(docs, labels))
+    model = train_quality(docs, labels)
+    return drop_low_quality(docs, model) if model.weights.any() else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -228,6 +228,12 @@ def test_pipeline_over_the_small_tables(spark, data_root):
     assert not any(re.search(r"AKIA[A-Z0-9]{16}", r.text) for r in rows)
 
 
+def test_all_documents_stay_without_labels(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "some text"), (2, None), (2, "more text")], "doc_id long, text string")
+    assert corpus_pipeline.drop_poor_texts(spark, docs, str(tmp_path)).count() == 3
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(30)

@@ -71,14 +71,25 @@ def _dictionary(samples: list[str], size: int) -> bytes:
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray, ridge: float = 0.5) -> tuple[np.ndarray, ...]:
-    """Ridge logistic regression by Newton steps."""
+    """Ridge logistic regression by Newton steps, each halved until the loss falls."""
     centre, scale = features.mean(0), features.std(0) + 1e-6
     x = _terms((features - centre) / scale)
     w = np.zeros(x.shape[1])
-    for _ in range(30):
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.sum(np.logaddexp(0, z) - labels * z) + ridge * w @ w / 2)
+
+    now = loss(w)
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w += np.linalg.solve(hessian, x.T @ (labels - p) - ridge * w)
+        step = np.linalg.solve(hessian, x.T @ (labels - p) - ridge * w)
+        while (then := loss(w + step)) > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        if now - then < 1e-9 * (1 + now):
+            break
+        w, now = w + step, then
     return centre, scale, w
 
 

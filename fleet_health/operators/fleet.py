@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from fleet_health.functions.columns import band_severity, health_band, utc_clock
 from fleet_health.functions.payloads import (
-    is_json_object,
     payload_text,
     prediction_json,
     prediction_struct,
@@ -56,25 +55,22 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     accepts a JSON number or a quoted decimal number.  A value that is not a
     JSON object gives all four fields null.  ``_is_object`` marks JSON objects.
     """
-    text = payload_text("value")
     decoded = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_ts"),
-        is_json_object(text).alias("_is_object"),
-        prediction_struct(text).alias("p"),
+        prediction_struct(payload_text("value")).alias("p"),
     )
-    obj = F.col("_is_object")
+    is_object = F.col("p").isNotNull()
     return decoded.select(
         "partition",
         "offset",
         "arrival_ts",
-        "_is_object",
-        F.when(obj, F.col("p.MID")).alias("MID"),
-        F.when(obj, F.col("p.timestamp")).alias("timestamp"),
-        F.when(obj, F.coalesce(F.col("p.status_label"), F.lit("normal"))).alias("status_label"),
-        F.when(obj, rul_number(F.col("p.rul_pred"))).alias("rul_pred"),
-        F.when(obj, F.col("p.rul_pred")).alias("_rul_raw"),
+        is_object.alias("_is_object"),
+        "p.MID",
+        "p.timestamp",
+        F.when(is_object, F.coalesce(F.col("p.status_label"), F.lit("normal"))).alias("status_label"),
+        rul_number(F.col("p.rul_pred")).alias("rul_pred"),
     )
 
 

@@ -2,28 +2,26 @@
 
 Training rows are the complete prepared rows, capped reproducibly at
 100,000 keys and split 80/20 by a seeded hash of each row's key (or of its
-run's key, to hold out whole runs).  The fitted pipelines are saved under
-the shared checkpoint folder; scoring jobs load each saved model once.
+run's key, to hold out whole runs).  The fitted pipelines are saved in a
+lasting folder that later sessions find again; scoring jobs load each saved
+model once.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_health import schema as S
-from fleet_health.functions.payloads import prediction_json
 from fleet_health.operators import history as H
 from fleet_health.operators import models as M
-from fleet_health.operators import readings as R
 from fleet_health.operators import sampling as SP
 from fleet_health.plans.history import complete_rows, history
 from fleet_health.sources import messages as MSG
 from fleet_health.sources import tables as T
-from fleet_health.sources.storage import new_output_dir, stable_output_dir
+from fleet_health.sources.storage import derived_dir, new_output_dir
+from fleet_health.streaming.jobs import scored_predictions
 
 #: Most rows that training uses unless the caller says otherwise.
 CAP = 100_000
@@ -128,17 +126,12 @@ def _train_test(spark: SparkSession, data_dir: str, by_run: bool = False, max_ro
     return tagged, train, test
 
 
-def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return stable_output_dir(spark, "models", digest)
-
-
 def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP) -> DataFrame:
     """Fit the deployed forest of hours left, save it, reload it and report held-out R squared."""
     tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_rul(train, S.SENSORS, "forest")
-        path = model_path or f"{_model_dir(spark, data_dir)}/forest_rul"
+        path = model_path or f"{derived_dir(spark, "models", data_dir)}/forest_rul"
         M.save_model(model, path)
         loaded = M.load_model(path)
         if not M.same_predictions(model, loaded, test, "_row"):
@@ -161,7 +154,7 @@ def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str
     tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_failure(train, S.SENSORS)
-        path = model_path or f"{_model_dir(spark, data_dir)}/forest_failure"
+        path = model_path or f"{derived_dir(spark, "models", data_dir)}/forest_failure"
         M.save_model(model, path)
         loaded = M.load_model(path)
         if not M.same_predictions(model, loaded, test, "_row"):
@@ -221,7 +214,7 @@ def train_rul_forest_by_run(spark: SparkSession, data_dir: str, max_rows: int |
 
 def saved_models(spark: SparkSession, data_dir: str):
     """The deployed RUL forest and failure classifier for ``data_dir``, trained once and reused."""
-    root = _model_dir(spark, data_dir)
+    root = derived_dir(spark, "models", data_dir)
     rul_path, fail_path = f"{root}/forest_rul", f"{root}/forest_failure"
     if not M.has_model(spark, rul_path):
         train_rul_forest(spark, data_dir, rul_path)
@@ -249,10 +242,7 @@ def score_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     the job returns them decoded.
     """
     rul_model, fail_model = saved_models(spark, data_dir)
-    messages = T.load_table(spark, data_dir, "reading_messages")
-    readings = R.scoring_input(R.decode_readings(messages))
-    scored = M.score(readings.select("MID", "timestamp", *S.SENSORS), rul_model, fail_model)
-    values = scored.select(prediction_json().alias("value"))
+    predictions = scored_predictions(T.load_table(spark, data_dir, "reading_messages"), rul_model, fail_model)
     sink = f"{new_output_dir(spark, 'score_readings_batch')}/predictions"
-    MSG.write_messages(values, sink)
-    return MSG.decoded_prediction_values(spark.read.parquet(sink))
+    MSG.write_messages(predictions, sink)
+    return MSG.decoded_prediction_values(MSG.read_messages(spark, sink))

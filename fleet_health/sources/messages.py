@@ -9,10 +9,12 @@ columns.  The Kafka path needs the connector on the classpath.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fleet_health import schema as S
 
@@ -90,18 +92,37 @@ def stream_messages(
     return reader.parquet(folder)
 
 
+def _envelope(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Those of the named envelope columns that ``df`` has, with the types of an envelope."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.ENVELOPE if f.name in names and f.name in df.columns])
+
+
 def write_messages(df: DataFrame, sink: Topic) -> None:
-    """Write ``value`` (and optional ``key``, ``partition``) columns as messages.
+    """Write messages: ``value`` and whichever other envelope columns ``df`` has.
 
-    Kafka: through the connector.  Files: Parquet with binary ``key`` and
-    ``value`` columns, appended, so earlier messages stay.
+    Kafka: ``key``, ``value`` and ``partition`` go through the connector; the
+    broker gives offset and time.  Files: appended as Parquet with all given
+    columns, so earlier messages stay and readers can order them.
     """
-    cols = [c for c in ("key", "value", "partition") if c in df.columns]
-    out = df.select(*[F.col(c).cast("binary") if c in ("key", "value") else F.col(c) for c in cols])
     if isinstance(sink, KafkaTopic):
+        out = _envelope(df, ["key", "value", "partition"])
         out.write.format("kafka").options(**sink.options).option("topic", sink.topic).save()
     else:
-        out.write.mode("append").parquet(sink)
+        _envelope(df, S.ENVELOPE.names).write.mode("append").parquet(sink)
+
+
+def publish_stream(df: DataFrame, sink: Topic) -> DataStreamWriter:
+    """A stream writer that publishes messages to a topic; the caller sets checkpoint and trigger.
+
+    Kafka: ``key`` and ``value``, so the messages of one key keep their order
+    (a replayed micro-batch is sent again: at least once).  Files: Parquet
+    with all envelope columns and Spark's log of committed files, by which
+    readers, batch or streaming, see every message exactly once.
+    """
+    if isinstance(sink, KafkaTopic):
+        out = _envelope(df, ["key", "value"])
+        return out.writeStream.format("kafka").options(**sink.options).option("topic", sink.topic)
+    return _envelope(df, S.ENVELOPE.names).writeStream.format("parquet").option("path", sink)
 
 
 def decoded_prediction_values(messages: DataFrame) -> DataFrame:

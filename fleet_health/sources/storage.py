@@ -10,6 +10,7 @@ shared.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,8 +43,18 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared root that later runs with the same parts reuse."""
-    return "/".join([checkpoint_root(spark), "fleet_health", *parts])
+    """A folder that later runs with the same parts reuse, in this session or another.
+
+    It lies under ``spark.checkpoint.dir`` itself, because Spark gives every
+    session a checkpoint folder of its own below that setting.
+    """
+    lasting = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([lasting.rstrip("/"), "fleet_health", *parts])
+
+
+def derived_dir(spark: SparkSession, kind: str, tables: str) -> str:
+    """The lasting folder for one kind of result derived from a folder of tables."""
+    return stable_output_dir(spark, kind, hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:16])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -86,6 +97,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 __all__ = [
     "checkpoint_root",
     "cut_lineage",
+    "derived_dir",
     "list_children",
     "new_output_dir",
     "path_exists",

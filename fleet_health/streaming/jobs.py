@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the reading and prediction topics.
 
-Each job is a streaming plan plus a sink that is safe to replay: every
+Each job is a streaming plan plus a sink that is safe to replay.  Messages go
+to a topic (see ``sources.messages``).  For state and counters, every
 micro-batch writes a new attempt folder under its batch id, and readers take
 one committed attempt per batch id.  A batch that is re-run after a failure
 therefore replaces its output for readers instead of adding to it, and no
@@ -20,14 +21,14 @@ from collections.abc import Callable
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleet_health import schema as S
 from fleet_health.functions.payloads import prediction_json
 from fleet_health.operators import fleet as FL
 from fleet_health.operators import models as M
 from fleet_health.operators import readings as R
-from fleet_health.sources.messages import KafkaTopic, write_messages
+from fleet_health.sources.messages import KafkaTopic, publish_stream
 from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import list_children, path_exists
 
@@ -69,36 +70,43 @@ def read_batches(spark: SparkSession, root: str, ids: list[int] | None = None) -
     return spark.read.parquet(*[_batch_dir(spark, root, i) for i in chosen])
 
 
+def _run(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger == "availableNow" else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def _start(
     df: DataFrame,
     handler: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: str,
     output_mode: str = "append",
-    name: str | None = None,
 ) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
-    if name:
-        writer = writer.queryName(name)
-    if trigger == "availableNow":
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _run(df.writeStream.outputMode(output_mode).foreachBatch(handler), checkpoint, trigger)
 
 
 def scored_predictions(
-    messages: DataFrame, rul_model: PipelineModel, failure_model: PipelineModel
+    messages: DataFrame, rul_model: PipelineModel, failure_model: PipelineModel, topic: str = "predictions"
 ) -> DataFrame:
-    """Streaming (or batch) plan: decode readings, score them, encode JSON prediction values.
+    """Streaming (or batch) plan: decode readings, score them, encode the predictions as messages.
 
     One prediction per message with MID and timestamp present; k equal
-    messages give k predictions.  Models are applied as one chained,
-    shuffle-free pass.
+    messages give k predictions.  Each is a full envelope: the key is the
+    MID, and partition, offset and time are those of its reading, so the
+    predictions keep the arrival order of their readings.  Models are applied
+    as one chained, shuffle-free pass.
     """
     readings = R.scoring_input(R.decode_readings(messages))
-    scored = M.score(readings.select("MID", "timestamp", *S.SENSORS), rul_model, failure_model)
-    return scored.select(prediction_json().alias("value"))
+    scored = M.score(readings.select(*FL.ARRIVAL, "MID", "timestamp", *S.SENSORS), rul_model, failure_model)
+    return scored.select(
+        F.col("MID").cast("binary").alias("key"),
+        prediction_json().cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
+        F.col("arrival_ts").alias("timestamp"),
+    )
 
 
 def start_scoring(
@@ -109,32 +117,13 @@ def start_scoring(
     checkpoint: str,
     trigger: str = "5 seconds",
 ) -> StreamingQuery:
-    """Score the reading stream and publish one JSON prediction per reading.
+    """Score the reading stream and publish one JSON prediction per reading to a topic.
 
-    Models are loaded by the caller once per query.  Empty micro-batches
-    write nothing.  A Kafka sink receives each batch's values through the
-    connector (a replayed batch is sent again: at least once); a folder sink
-    gets one Parquet folder per batch id, overwritten on replay, so it holds
-    every prediction exactly once.
+    Models are loaded by the caller once per query.  A trigger without new
+    readings runs no micro-batch and publishes nothing.  See
+    ``publish_stream`` for what a replayed micro-batch means to readers.
     """
-    plan = scored_predictions(messages, rul_model, failure_model)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Kept for the batch so the emptiness check and the write score it once.
-        batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            if isinstance(sink, KafkaTopic):
-                write_messages(batch, sink)
-                return
-            batch.select(F.col("value").cast("binary").alias("value")).write.mode("errorifexists").parquet(
-                _new_attempt(sink, batch_id)
-            )
-        finally:
-            batch.unpersist()
-
-    return _start(plan, publish, checkpoint, trigger, "append", None)
+    return _run(publish_stream(scored_predictions(messages, rul_model, failure_model), sink), checkpoint, trigger)
 
 
 def state_updates(messages: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def test_scoring_stream_equals_batch_scoring_across_restart(spark):
     for _ in range(2):
         stream = MSG.stream_messages(spark, f"{folder}/*", max_files_per_trigger=1)
         J.start_scoring(stream, rul, fail, f"{out}/p", f"{out}/ck", "availableNow").awaitTermination()
-    got = MSG.decoded_prediction_values(J.read_batches(spark, f"{out}/p"))
+    got = MSG.decoded_prediction_values(MSG.read_messages(spark, f"{out}/p"))
     want = MSG.decoded_prediction_values(J.scored_predictions(env, rul, fail))
     assert got.count() == 61
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -24,21 +24,9 @@ from fleet_health.functions.columns import (
     parse_number,
     round_half_up,
 )
-from fleet_health.operators.ordered import (
-    BUCKET,
-    assign_buckets,
-    before,
-    carry_window,
-    global_row_number,
-    join_on,
-    local_window,
-    upto,
-    whole,
-)
-from fleet_health.sources.storage import cut_lineage
+from fleet_health.operators.slices import number_series, text_slices
 
 INDEX_NUMBER = "_c0_number"
-RUL_NUMBER = "_rul_number"
 
 
 def with_series_key(df: DataFrame) -> DataFrame:
@@ -57,57 +45,21 @@ def reset_flag(rul: Column, prev_rul: Column, min_jump: float = 1.0) -> Column:
     return F.when(d.isNotNull() & ~F.isnan(d) & (d > min_jump), 1).otherwise(0).cast("int")
 
 
-def number_rows(df: DataFrame, num_buckets: int | None = None) -> DataFrame:
-    """Add ``row_num``: the 1-based position of each row in its file's series."""
+def _numbered(df: DataFrame, rul: Column, min_jump: float, num_buckets: int | None) -> DataFrame:
+    """Every file's rows numbered in series order and parted where ``rul`` jumps up."""
     keyed = with_series_key(df)
-    out = global_row_number(keyed, series_order(), keys=[S.SOURCE], name="row_num", num_buckets=num_buckets)
+
+    def resets(before: Column, now: Column) -> Column:
+        return reset_flag(now, before, min_jump) == 1
+
+    out = number_series(keyed, [S.SOURCE], series_order(), text_slices(S.TIMESTAMP), rul, resets, num_buckets)
     return out.drop(INDEX_NUMBER)
 
 
-def _scan(df: DataFrame, rul: Column, min_jump: float, num_buckets: int | None):
-    """Bucket-local part of the segmentation plus per-bucket carried values."""
-    keys = [S.SOURCE]
-    order = series_order()
-    keyed = with_series_key(df).withColumn(RUL_NUMBER, rul)
-    b = assign_buckets(keyed, keys, order, num_buckets)
-    w = local_window(keys, order)
-    r = F.col(RUL_NUMBER)
-    local = (
-        b.withColumn("_lrn", F.row_number().over(w))
-        .withColumn("_lprev", F.lag(r).over(w))
-        .withColumn("_lflag", reset_flag(r, F.col("_lprev"), min_jump))
-    )
-    full = whole(w)
-    local = (
-        local.withColumn("_lcum", F.sum("_lflag").over(upto(w)))
-        .withColumn("_n", F.count(F.lit(1)).over(full))
-        .withColumn("_first", F.first(F.struct(r.alias("v"))).over(full))
-        .withColumn("_last", F.last(F.struct(r.alias("v"))).over(full))
-        .withColumn("_flags", F.sum("_lflag").over(full))
-    )
-    local = cut_lineage(local)
-    summary = local.where(F.col("_lrn") == 1).select(BUCKET, *keys, "_n", "_first", "_last", "_flags")
-    cw = carry_window(keys)
-    summary = summary.withColumn("_carry", F.lag("_last").over(cw))
-    summary = summary.withColumn(
-        "_edge_flag", reset_flag(F.col("_first.v"), F.col("_carry.v"), min_jump)
-    )
-    summary = summary.withColumn(
-        "_row_offset", F.coalesce(F.sum("_n").over(before(cw)), F.lit(0))
-    ).withColumn(
-        "_reset_offset",
-        F.coalesce(F.sum(F.col("_flags") + F.col("_edge_flag")).over(before(cw)), F.lit(0)),
-    )
-    offsets = summary.select(
-        BUCKET,
-        *keys,
-        "_row_offset",
-        "_reset_offset",
-        "_edge_flag",
-        "_flags",
-        F.col("_carry.v").alias("_carry_rul"),
-    )
-    return local, offsets
+def number_rows(df: DataFrame, num_buckets: int | None = None) -> DataFrame:
+    """Add ``row_num``: the 1-based position of each row in its file's series."""
+    out = _numbered(df, F.lit(None).cast("double"), 1.0, num_buckets)
+    return out.withColumn("row_num", F.col("_row")).drop("_row", "_previous", "_change", "_stretch")
 
 
 def segment_runs(
@@ -123,46 +75,25 @@ def segment_runs(
     ``rul`` is replaced by its number (``rul`` itself, or the given column).
     The reset rule compares each row with the row just before it: a null or
     NaN on either side hides the jump, and a rise of exactly ``min_jump`` is
-    not a reset.
+    not a reset.  ``num_buckets`` forces that many parts at least.
     """
-    rul_col = parse_number(S.RUL) if rul is None else rul
-    local, offsets = _scan(df, rul_col, min_jump, num_buckets)
-    out = join_on(local, offsets.drop("_flags"), [BUCKET, S.SOURCE])
-    first = F.col("_lrn") == 1
-    out = (
-        out.withColumn("row_num", (F.col("_row_offset") + F.col("_lrn")).cast("long"))
-        .withColumn("prev_rul", F.when(first, F.col("_carry_rul")).otherwise(F.col("_lprev")))
-        .withColumn(
-            "increase_flag",
-            F.when(first, F.col("_edge_flag")).otherwise(F.col("_lflag")).cast("int"),
-        )
-        .withColumn(
-            "machine_group",
-            (F.lit(1) + F.col("_reset_offset") + F.col("_edge_flag") + F.col("_lcum")).cast("long"),
-        )
-        .withColumn(S.MACHINE_ID, machine_name(F.col("machine_group")))
+    df = df.withColumn(S.RUL, parse_number(S.RUL) if rul is None else rul)
+    out = _numbered(df, F.col(S.RUL), min_jump, num_buckets)
+    return out.select(
+        *[c for c in df.columns if c != S.RUL],
+        F.col("_row").alias("row_num"),
+        S.RUL,
+        F.col("_previous").alias("prev_rul"),
+        F.col("_change").cast("int").alias("increase_flag"),
+        F.col("_stretch").cast("long").alias("machine_group"),
+        machine_name(F.col("_stretch")).alias(S.MACHINE_ID),
     )
-    helpers = [
-        BUCKET, INDEX_NUMBER, "_lrn", "_lprev", "_lflag", "_lcum",
-        "_row_offset", "_reset_offset", "_edge_flag", "_carry_rul",
-        "_n", "_first", "_last", "_flags",
-    ]
-    out = out.drop(*helpers)
-    if S.RUL in out.columns:
-        out = out.drop(S.RUL)
-    return out.withColumnRenamed(RUL_NUMBER, S.RUL)
 
 
 def count_resets(df: DataFrame, min_jump: float = 1.0, num_buckets: int | None = None) -> DataFrame:
-    """Number of run resets per file, as ``flag_count``; files without resets give 0.
-
-    Computed from the per-bucket summaries alone, so the rows are never
-    joined back.
-    """
-    _, offsets = _scan(df, parse_number(S.RUL), min_jump, num_buckets)
-    return offsets.groupBy(S.SOURCE).agg(
-        F.sum(F.col("_flags") + F.col("_edge_flag")).cast("long").alias("flag_count")
-    )
+    """Number of run resets per file, as ``flag_count``; files without resets give 0."""
+    runs = _numbered(df.select(S.SOURCE, S.ROW_INDEX, S.TIMESTAMP, S.RUL), parse_number(S.RUL), min_jump, num_buckets)
+    return runs.groupBy(S.SOURCE).agg(F.sum("_change").cast("long").alias("flag_count"))
 
 
 def run_boundaries(segmented: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from fleet_health.operators.ordered import (
     local_window,
     whole,
 )
+from fleet_health.operators.slices import number_series, time_slices
 from fleet_health.sources.storage import cut_lineage
 
 ARRIVAL = ["arrival_ts", "partition", "offset"]
@@ -353,3 +354,45 @@ def join_predictions(status: DataFrame, rul: DataFrame) -> DataFrame:
     pairs = s.join(r, ["MID", "timestamp"], "inner")
     copies = F.col("_ns") * F.col("_nr")
     return repeat_rows(pairs, copies, COPY_CHUNK).select("MID", "timestamp", "status_label", "rul_pred")
+
+
+def health_episodes(valid: DataFrame, num_buckets: int | None = None) -> DataFrame:
+    """Each machine's health timeline: its unbroken stretches in one band, in arrival order.
+
+    ``min_rul`` is the least RUL of an episode, NaN left out.  The episodes
+    are numbered slice by slice (see ``slices``), so a machine with a third
+    of all messages is not gathered in one task.
+    """
+    rows = valid.select("MID", "status", "rul_pred", *ARRIVAL)
+    order = [F.col(c).asc() for c in ARRIVAL]
+    numbered = number_series(
+        rows, ["MID"], order, time_slices("arrival_ts"), F.col("status"), lambda before, now: before != now, num_buckets
+    )
+    return numbered.groupBy("MID", F.col("_stretch").cast("long").alias("episode")).agg(
+        F.max("status").alias("status"),
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max("arrival_ts").alias("last_arrival"),
+        F.count(F.lit(1)).alias("messages"),
+        F.min(F.when(~F.isnan("rul_pred"), F.col("rul_pred"))).alias("min_rul"),
+    )
+
+
+def reconcile_predictions(readings: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per machine, readings that never got a prediction and predictions beyond one per reading.
+
+    Both sides have MID and timestamp, compared exactly once trimmed of
+    spaces.  Readings without either expect no prediction; predictions
+    without a timestamp match nothing.  Both sides are counted together by
+    (MID, timestamp), and only the counts are compared: copies on each side
+    never meet as pairs, and each task adds up its own copies first.
+    """
+    keys = [F.trim("MID").alias("MID"), F.trim("timestamp").alias("timestamp")]
+    expected = readings.where("MID is not null and timestamp is not null").select(*keys, F.lit(1).alias("_r"), F.lit(0).alias("_p"))
+    published = predictions.select(*keys, F.lit(0).alias("_r"), F.lit(1).alias("_p"))
+    counts = expected.unionByName(published).groupBy("MID", "timestamp").agg(F.sum("_r").alias("r"), F.sum("_p").alias("p"))
+    return counts.groupBy("MID").agg(
+        F.sum("r").alias("readings"),
+        F.sum("p").alias("predictions"),
+        F.sum(F.greatest(F.col("r") - F.col("p"), F.lit(0))).alias("missing"),
+        F.sum(F.greatest(F.col("p") - F.col("r"), F.lit(0))).alias("surplus"),
+    )

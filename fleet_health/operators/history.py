@@ -14,6 +14,7 @@ other and cannot start a run, because they repeat the RUL before them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -186,6 +187,18 @@ def feature_columns(df: DataFrame, exclude: Sequence[str] | None = None) -> list
     return [c for c in df.columns if c not in skip]
 
 
+def merge_headers(deliveries: Sequence[DataFrame]) -> DataFrame:
+    """History rows of deliveries whose headers differ, with columns matched by name.
+
+    A column that a delivery lacks is null in its rows.  The keys come first
+    and ``rul`` last; between them stand the sensors, whatever their names, in
+    the order in which the deliveries bring them.
+    """
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), deliveries)
+    keys = [S.SOURCE, S.ROW_INDEX, S.TIMESTAMP]
+    return merged.select(*keys, *feature_columns(merged, [*keys, S.RUL]), S.RUL)
+
+
 def training_view(
     prepared: DataFrame,
     features: Sequence[str] | None = None,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleet_health.operators import fleet as FL
 from fleet_health.operators.ordered import global_row_number
+from fleet_health.operators.readings import decode_readings
 from fleet_health.sources import tables as T
 from fleet_health.sources.state import VersionedTable
 from fleet_health.sources.storage import new_output_dir
@@ -110,6 +111,17 @@ def out_of_order_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.out_of_order(accepted(spark, data_dir))
 
 
+def health_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's unbroken stretches in the critical, warning or normal band."""
+    return FL.health_episodes(accepted(spark, data_dir))
+
+
+def reconcile_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, readings without a prediction and predictions beyond one per reading."""
+    readings = decode_readings(T.load_table(spark, data_dir, "reading_messages"), sensors=[])
+    return FL.reconcile_predictions(readings, accepted(spark, data_dir))
+
+
 def fleet_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored fleet state from the first half of the accepted messages, merge the rest.
 

@@ -159,3 +159,15 @@ SELECT count(*) AS machines,
        COALESCE(strftime(max(last_arrival) AT TIME ZONE 'UTC', '%H:%M:%S'), 'Never') AS last_update
 FROM banded
 """
+
+HEALTH_EPISODES_SQL = _DECODED + """
+, flagged AS (
+  SELECT *, status IS DISTINCT FROM lag(status) OVER arrived AS starts
+  FROM valid WINDOW arrived AS (PARTITION BY MID ORDER BY arrival_ts, "partition", "offset")
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY MID ORDER BY arrival_ts, "partition", "offset") AS episode FROM flagged
+)
+SELECT MID, episode, status, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+       count(*) AS messages, min(rul_pred) FILTER (WHERE NOT isnan(rul_pred)) AS min_rul
+FROM numbered GROUP BY MID, episode, status
+"""

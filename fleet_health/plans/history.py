@@ -110,6 +110,23 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return published
 
 
+def prepare_deliveries(spark: SparkSession, deliveries: list[DataFrame]) -> DataFrame:
+    """Prepare deliveries of history files with different headers as one training table.
+
+    Every column besides the keys and ``rul`` is a sensor: a newly fitted one
+    becomes a feature, and one that a delivery lacks is null in its rows.
+    Publishes the table and, as ``features``, the feature columns found with
+    the number of deliveries that have each.  Returns the published table.
+    """
+    merged = H.merge_headers(deliveries)
+    features = H.feature_columns(merged, [S.SOURCE, S.ROW_INDEX, S.TIMESTAMP, S.RUL])
+    out = new_output_dir(spark, "prepare_deliveries")
+    found = [(i, name, sum(name in d.columns for d in deliveries)) for i, name in enumerate(features, start=1)]
+    spark.createDataFrame(found, "position int, name string, deliveries int").write.parquet(f"{out}/features")
+    H.prepare_training_table(merged, features).write.parquet(f"{out}/prepared")
+    return spark.read.parquet(f"{out}/prepared")
+
+
 def export_prepared_csv(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Export the prepared table as CSV with a header into a new folder and read it back."""
     table = prepared(spark, data_dir)

@@ -142,3 +142,51 @@ SELECT trim(MID, ' ') AS MID,
 FROM decoded WHERE MID IS NOT NULL
 GROUP BY ALL
 """
+
+
+def _reconcile_sql() -> str:
+    from fleet_health.plans.fleet_sql import VALID_PREDICTIONS_SQL
+
+    return f"""
+WITH r AS (
+  SELECT MID, timestamp, count(*) AS r FROM ({NORMALIZE_KEYS_SQL}) WHERE MID IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT trim(MID, ' ') AS MID, trim(timestamp, ' ') AS timestamp, count(*) AS p FROM ({VALID_PREDICTIONS_SQL}) GROUP BY ALL
+), both_sides AS (
+  SELECT COALESCE(r.MID, p.MID) AS MID, COALESCE(r, 0) AS r, COALESCE(p, 0) AS p
+  FROM r FULL JOIN p ON r.MID = p.MID AND r.timestamp = p.timestamp
+)
+SELECT MID, sum(r) AS readings, sum(p) AS predictions, sum(greatest(r - p, 0)) AS missing, sum(greatest(p - r, 0)) AS surplus
+FROM both_sides GROUP BY MID
+"""
+
+
+# Readings and predictions counted by key on each side, then joined on the key.
+RECONCILE_PREDICTIONS_SQL = _reconcile_sql()
+
+# Every reading compared with all sessions of its motor that had started by then.
+REPLAY_SESSION_REPORT_SQL = _decoded_readings() + """
+, c AS (
+  SELECT command_offset, issued_at, trim(motor_id, ' ') AS motor_id, cmd, start_line, end_line,
+         lag(cmd) OVER (PARTITION BY trim(motor_id, ' ') ORDER BY command_offset) AS prev
+  FROM motor_commands
+), sessions AS (
+  SELECT * FROM c WHERE cmd = 'start' AND prev IS DISTINCT FROM 'start'
+), sent AS (
+  SELECT d."partition", d."offset", d.seq_id,
+         arg_max(s.command_offset, {'t': s.issued_at, 'o': s.command_offset}) AS command_offset
+  FROM decoded d JOIN sessions s ON s.motor_id = trim(d.MID, ' ') AND s.issued_at <= d.arrival_ts
+  GROUP BY d."partition", d."offset", d.seq_id
+), judged AS (
+  SELECT s.command_offset, m.seq_id, m."offset" IS NOT NULL AS message,
+         COALESCE(m.seq_id BETWEEN s.start_line AND s.end_line, false) AS wanted
+  FROM sessions s LEFT JOIN sent m USING (command_offset)
+), counted AS (
+  SELECT command_offset, count(*) FILTER (WHERE message) AS messages,
+         count(DISTINCT seq_id) FILTER (WHERE wanted) AS lines_sent, count(*) FILTER (WHERE wanted) AS inside
+  FROM judged GROUP BY command_offset
+)
+SELECT command_offset, motor_id, issued_at AS started_at, COALESCE(greatest(end_line - start_line + 1, 0), 0) AS requested_lines,
+       messages, lines_sent, inside - lines_sent AS resends, messages - inside AS outside
+FROM sessions JOIN counted USING (command_offset)
+"""

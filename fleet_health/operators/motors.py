@@ -147,41 +147,51 @@ def numbered_lines(history: DataFrame, num_buckets: int | None = None) -> DataFr
     return number_rows(history, num_buckets)
 
 
+def by_session(commands: DataFrame, events: DataFrame, num_buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give each event the replay session of its motor during which it arrived.
+
+    ``events`` has MID (trimmed) and arrival_ts.  Sessions are the accepted
+    start commands.  An event belongs to its motor's latest session started
+    by then, of sessions started together to the one commanded last, even
+    after a stop.  Returns (sessions, events), both with ``session``, which
+    names a session within its MID; events before the first session have one
+    that no session has.
+
+    Sessions and events are put in one series per motor, in which every
+    session starts a stretch (see ``slices``): a motor is never gathered in
+    one task, and no event is compared with more than one session.
+    """
+    starts = accepted_commands(commands).where("accepted and cmd = 'start'")
+    given = starts.select(F.col("motor_id").alias("MID"), F.col("issued_at").alias("arrival_ts"), F.struct(*starts.columns).alias("_start"))
+    series = given.unionByName(events, allowMissingColumns=True)
+    starts_here = F.col("_start").isNotNull()
+    order = [F.col("arrival_ts").asc(), starts_here.desc(), F.col("_start.command_offset").asc()]
+    numbered = number_series(series, ["MID"], order, time_slices("arrival_ts"), starts_here, lambda _, now: now, num_buckets)
+    numbered = numbered.withColumn("session", F.col("_stretch"))
+    sessions = numbered.where(starts_here).select("MID", "session", "_start.*")
+    return sessions.drop("motor_id"), numbered.where(~starts_here).select("session", *events.columns)
+
+
 def replay_sessions(commands: DataFrame, readings: DataFrame, num_buckets: int | None = None) -> DataFrame:
     """Per accepted start command, which requested history lines were sent and how much was resent.
 
-    ``readings`` has MID (trimmed), seq_id and arrival_ts.  A reading belongs
-    to its motor's latest session started by then, of sessions started
-    together to the one commanded last, even after a stop.  Sessions and
-    readings are put in one series per motor, in which every session starts a
-    stretch (see ``slices``); a motor is never gathered in one task, and no
-    reading is compared with more than one session.
+    ``readings`` has MID (trimmed), seq_id and arrival_ts; see ``by_session``
+    for the session of a reading.
     """
-    starts = accepted_commands(commands).where("accepted and cmd = 'start'")
-    sessions = starts.select(
-        F.col("motor_id").alias("MID"), F.col("issued_at").alias("arrival_ts"), "command_offset", "start_line", "end_line",
-        F.lit(None).cast("long").alias("seq_id"), F.lit(True).alias("starts"),
-    )
-    events = sessions.unionByName(readings.select("MID", "arrival_ts", "seq_id", F.lit(False).alias("starts")), allowMissingColumns=True)
-    order = [F.col("arrival_ts").asc(), F.col("starts").desc(), F.col("command_offset").asc()]
-    numbered = number_series(
-        events, ["MID"], order, time_slices("arrival_ts"), F.col("starts"), lambda _, now: now, num_buckets
-    )
-    session = numbered.where("starts").select("MID", "_stretch", "command_offset", F.col("arrival_ts").alias("started_at"), "start_line", "end_line")
-    # Readings before a motor's first session have a stretch of their own, which no session names.
-    lines = numbered.groupBy("MID", "_stretch", "seq_id").agg(F.count_if(~F.col("starts")).alias("sent"))
-    joined = session.join(lines.where("sent > 0"), ["MID", "_stretch"], "left")
+    sessions, sent = by_session(commands, readings.select("MID", "arrival_ts", "seq_id"), num_buckets)
+    lines = sent.groupBy("MID", "session", "seq_id").agg(F.count(F.lit(1)).alias("sent"))
+    joined = sessions.join(lines, ["MID", "session"], "left")
     wanted = F.coalesce(F.col("seq_id").between(F.col("start_line"), F.col("end_line")), F.lit(False))
     requested = F.greatest(F.col("end_line") - F.col("start_line") + 1, F.lit(0))
-    sent = F.coalesce("sent", F.lit(0))
+    times = F.coalesce("sent", F.lit(0))
     return joined.groupBy(
-        "command_offset", F.col("MID").alias("motor_id"), "started_at",
+        "command_offset", F.col("MID").alias("motor_id"), F.col("issued_at").alias("started_at"),
         F.when(F.col("start_line").isNull() | F.col("end_line").isNull(), 0).otherwise(requested).cast("long").alias("requested_lines"),
     ).agg(
-        F.sum(sent).alias("messages"),
+        F.sum(times).alias("messages"),
         F.count_if(wanted).alias("lines_sent"),
-        F.sum(F.when(wanted, sent - 1).otherwise(0)).alias("resends"),
-        F.sum(F.when(wanted, 0).otherwise(sent)).alias("outside"),
+        F.sum(F.when(wanted, times - 1).otherwise(0)).alias("resends"),
+        F.sum(F.when(wanted, 0).otherwise(times)).alias("outside"),
     )
 
 
@@ -189,6 +199,7 @@ __all__ = [
     "accepted_commands",
     "backfill_readings",
     "backfill_requests",
+    "by_session",
     "motor_registry",
     "numbered_lines",
     "replay_sessions",

@@ -190,3 +190,35 @@ SELECT command_offset, motor_id, issued_at AS started_at, COALESCE(greatest(end_
        messages, lines_sent, inside - lines_sent AS resends, messages - inside AS outside
 FROM sessions JOIN counted USING (command_offset)
 """
+
+
+def _live_error_sql() -> str:
+    from fleet_health.plans.fleet_sql import VALID_PREDICTIONS_SQL
+
+    return f"""
+WITH c AS (
+  SELECT command_offset, issued_at, trim(motor_id, ' ') AS motor_id, cmd, csv_file,
+         lag(cmd) OVER (PARTITION BY trim(motor_id, ' ') ORDER BY command_offset) AS prev
+  FROM motor_commands
+), p AS (
+  SELECT row_number() OVER () AS id, trim(MID, ' ') AS MID, trim(timestamp, ' ') AS timestamp, arrival_ts, rul_pred
+  FROM ({VALID_PREDICTIONS_SQL})
+), placed AS (
+  SELECT p.id, p.MID, p.timestamp, p.rul_pred, arg_max(c.csv_file, {{'t': c.issued_at, 'o': c.command_offset}}) AS csv_file
+  FROM p LEFT JOIN c ON c.motor_id = p.MID AND c.issued_at <= p.arrival_ts AND c.cmd = 'start' AND c.prev IS DISTINCT FROM 'start'
+  GROUP BY ALL
+), hours AS (
+  SELECT source, trim(timestamp, ' ') AS timestamp, min(TRY_CAST(trim(rul, ' ') AS DOUBLE)) AS hours
+  FROM sensor_history WHERE NOT isnan(TRY_CAST(trim(rul, ' ') AS DOUBLE)) GROUP BY ALL
+), known AS (
+  SELECT MID, rul_pred, CASE WHEN NOT isnan(rul_pred) THEN hours END AS hours
+  FROM placed LEFT JOIN hours ON source = csv_file AND hours.timestamp = placed.timestamp
+)
+SELECT MID, count(*) AS predictions, count(hours) AS checked, avg(rul_pred - hours) AS mean_error, avg(abs(rul_pred - hours)) AS mean_abs_error,
+       count(*) FILTER (WHERE hours < 50 AND rul_pred >= 50) AS missed, count(*) FILTER (WHERE hours >= 50 AND rul_pred < 50) AS false_alarms
+FROM known GROUP BY MID
+"""
+
+
+# Every prediction placed in its session by comparing all of its machine's sessions.
+LIVE_FORECAST_ERROR_SQL = _live_error_sql()

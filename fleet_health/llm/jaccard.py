@@ -2,7 +2,8 @@
 
 Two sets with a large overlap also share members among the first ones of any
 fixed order, so only short prefixes need comparing.  N-grams that many
-documents hold come last in the order.  Where a document's prefix still holds
+documents hold come last in the order; those that still fill prefixes are counted
+and moved there too.  Where a document's prefix still holds
 common ones, it would meet many candidates; such a document gets a longer
 prefix, and a pair must then share as many prefix members more before its full
 sets are compared.  No link is lost.
@@ -20,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_health.llm.components import connect
@@ -118,6 +119,22 @@ def common_shingles(df: DataFrame, text: str, size: int) -> tuple[np.ndarray, np
     return hashes[order], rows.column("sets").to_numpy()[order]
 
 
+def common_members(prefixes: DataFrame, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common n-grams with those added that many prefixes hold, counted exactly.
+
+    ``prefixes`` has one ``prefix`` for each set.  What is spread thinly over
+    tasks passes for rare in ``common_shingles``; where it got into prefixes
+    it is found here.
+    """
+    held = prefixes.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"))
+    rows = held.filter(F.col("sets") >= COMMON).orderBy(F.desc("sets"), "shingle").limit(COMMON_KEPT).toArrow()
+    found, times = rows.column("shingle").to_numpy().astype(np.uint64), rows.column("sets").to_numpy()
+    new = ~np.isin(found, common)
+    hashes, sets = np.concatenate([common, found[new]]), np.concatenate([counts, times[new]])
+    order = np.argsort(hashes)
+    return hashes[order], sets[order]
+
+
 def choose_prefix(hashes: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
     """How many members a document's pairs must share, and its prefix for that.
 
@@ -200,18 +217,28 @@ def link_similar(
     node.  Documents without words, and rows without a key, link with nothing.
     ``mark`` is a value of each input row to return as ``mark`` with it.
     """
+    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.lit(0) if mark is None else mark).alias("mark"))
     common, counts = common_shingles(df, text, size)
 
+    def first_choice():
+        def choose(texts):
+            sets = [shingle_hashes(t, size) for t in texts]
+            return [[set_hash(s) for s in sets], [choose_prefix(s, common, counts, percent)[1].astype(np.int64) if len(s) else [] for s in sets]]
+
+        return choose
+
+    first = add_columns(source, ["text"], "node long, prefix array<long>", first_choice, keep=[])
+    last_common, last_counts = common_members(first.groupBy("node").agg(F.first("prefix").alias("prefix")), common, counts)
+
     def start():
         def describe(texts):
             sets = [shingle_hashes(t, size) for t in texts]
-            chosen = [choose_prefix(s, common, counts, percent) if len(s) else (0, s) for s in sets]
+            chosen = [choose_prefix(s, last_common, last_counts, percent) if len(s) else (0, s) for s in sets]
             nodes = [set_hash(s) if len(s) else None for s in sets]
             return [[len(s) for s in sets], nodes, [m for m, _ in chosen], [p.astype(np.int64) for _, p in chosen], [parity_bits(s) for s in sets]]
 
         return describe
 
-    source = df.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.lit(0) if mark is None else mark).alias("mark"))
     fields = "n int, node long, matches int, prefix array<long>, bits array<long>"
     rows = cut_lineage(add_columns(source, ["text"], fields, start, keep=["key", "mark"]))
     known = rows.filter("node is not null and key is not null")
@@ -226,12 +253,9 @@ def link_similar(
 
         return add_columns(source.join(keys, "key"), ["text"], "node long, shingles array<long>", hashes, keep=[])
 
-    token = Window.partitionBy("token")
-    postings = known.dropDuplicates(["node"]).select("node", "n", "matches", F.posexplode("prefix").alias("at", "token"))
-    listed = postings.withColumn("listed", F.count("*").over(token)).withColumn(
-        "centre", F.min(F.struct("at", "node", "n")).over(token)
-    )
-    shared = cut_lineage(listed.filter("listed > 1"))
+    postings = cut_lineage(known.dropDuplicates(["node"]).select("node", "n", "matches", F.posexplode("prefix").alias("at", "token")))
+    lists = postings.groupBy("token").agg(F.count("*").alias("listed"), F.min(F.struct("at", "node", "n")).alias("centre"))
+    shared = cut_lineage(postings.join(lists.filter("listed > 1"), "token"))
 
     long = shared.filter((F.col("listed") >= LONG_LIST) & (F.col("node") != F.col("centre.node")))
     spokes = long.filter(_of_like_size(F.col("n"), F.col("centre.n"), percent))

@@ -19,7 +19,8 @@ from fleet_health.llm.texts import load_documents
 
 #: What may be personal, tried in this order at each place of a text.
 PATTERNS = {
-    "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # bounded like real addresses, so that no text makes the search slow or deep
+    "mail": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,100}[A-Za-z]{2,}+",
     "date": r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:/[0-9]{2}/|\.[0-9]{2}\.)[0-9]{4})(?![0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}"
                r"(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
@@ -48,7 +49,7 @@ def _cell(value: Column, low: Column | int, size: Column | int) -> Column:
     return F.struct(value.cast("int").alias("v"), low.cast("int").alias("low"), size.cast("int").alias("size"))
 
 
-def permute(cells: Column, key: str) -> Column:
+def permute(cells: Column, key: str | Column) -> Column:
     """Feistel network over an array of cells; returns their new values.
 
     Each half in turn is shifted, cell by cell and within its range, by
@@ -58,7 +59,7 @@ def permute(cells: Column, key: str) -> Column:
 
     def shifted(part: Column, other: Column, turn: Column) -> Column:
         seen = F.array_join(F.transform(other, lambda c: c["v"].cast("string")), ",")
-        digest = F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), F.size(cells).cast("string"), seen), 256)
+        digest = F.sha2(F.concat_ws("|", key if isinstance(key, Column) else F.lit(key), turn.cast("string"), F.size(cells).cast("string"), seen), 256)
 
         def shift(c: Column, i: Column) -> Column:
             by = F.conv(F.substr(digest, F.pmod(i * 6, F.lit(58)) + 1, F.lit(6)), 16, 10).cast("long") + i
@@ -133,12 +134,38 @@ def _card_beside(value: Column, key: str) -> Column:
     return F.coalesce(F.get(F.transform(card, lambda c: F.replace(value, c, _card(c, key))), F.lit(0)), value)
 
 
+def _month_first(value: Column, key: str) -> Column:
+    """Another date with the month first whose day, over 12, shows that it is not day first.
+
+    Days from 29 on keep day and month, so that the new date exists.
+    """
+    month, day, year = (F.try_element_at(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)), F.lit(i)).cast("int") for i in (1, 2, 3))
+    late, leap = day > 28, (month == 2) & (day == 29)
+    cells = F.array(
+        F.when(leap, _cell((year - 1904) / 4, 0, 49)).otherwise(_cell(year - 1904, 0, 196)),
+        F.when(late, _cell(month, month, 1)).otherwise(_cell(month, 1, 12)),
+        F.when(late, _cell(day, day, 1)).otherwise(_cell(day, 13, 16)),
+    )
+    kind = F.when(leap, "leap").when(late, "late").otherwise("")
+    new = permute(cells, F.concat(F.lit(f"{key}|month|"), kind))
+    sign = F.substr(value, F.lit(3), F.lit(1))
+    text = F.transform(F.array(new), lambda n: F.concat(
+        F.lpad(n[1].cast("string"), 2, "0"), sign, F.lpad(n[2].cast("string"), 2, "0"), sign,
+        (F.when(leap, n[0] * 4).otherwise(n[0]) + 1904).cast("string"),
+    ))[0]
+    is_date = F.try_to_timestamp(F.replace(value, F.lit("."), F.lit("/")), F.lit("MM/dd/yyyy")).isNotNull()
+    return F.when(value.rlike("^..[/.]") & (day > 12) & is_date & year.between(1904, 2099), text)
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another date in the same notation; dates outside the permuted years and impossible ones stay."""
-    out = value
-    for form, notation in (
-        ("MM.dd.yyyy", r"..\..*"), ("MM/dd/yyyy", "../.*"), ("dd.MM.yyyy", r"..\..*"), ("dd/MM/yyyy", "../.*"), ("yyyy-MM-dd", "....-.*")
-    ):
+    """Another date in the same notation; dates outside the permuted years and impossible ones stay.
+
+    With points or slashes the day comes first, unless the second number is
+    over 12.  Each notation is permuted within itself, so different dates
+    stay different.
+    """
+    out = F.coalesce(_month_first(value, key), value)
+    for form, notation in (("dd.MM.yyyy", r"..\..*"), ("dd/MM/yyyy", "../.*"), ("yyyy-MM-dd", "....-.*")):
         day = F.try_to_timestamp(value, F.lit(form)).cast("date")
         since = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
         new = permute(F.array(_cell(F.floor(since / DAYS), 0, WEEKS), _cell(since % DAYS, 0, DAYS)), key)
@@ -200,16 +227,13 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     and so all its line breaks and spaces, stays.  A null text stays null with
     0 replaced.  An input column named ``n_replaced`` is replaced.
     """
-    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    marked = df.withColumn("_found", found)
-    marked = marked.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda c: c))
-    spliced = _splice(F.split(text, ANY, -1), F.col("_new"))
-    return (
-        marked.withColumn("n_replaced", F.when(F.size("_found") > 0, changed).otherwise(0).cast("long"))
-        .withColumn(text, F.when(F.size("_found") > 0, spliced).otherwise(F.col(text)))
-        .drop("_found", "_new")
-    )
+    rows = df.select(F.struct(*df.columns).alias("row"), F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)).alias("found"))
+    rows = rows.withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
+    changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda c: c))
+    given = F.col("row").getField(text)
+    spliced = F.when(F.size("found") > 0, _splice(F.split(given, ANY, -1), F.col("new"))).otherwise(given)
+    kept = [(spliced if c == text else F.col("row").getField(c)).alias(c) for c in df.columns if c.lower() != "n_replaced"]
+    return rows.select(*kept, F.when(F.size("found") > 0, changed).otherwise(0).cast("long").alias("n_replaced"))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,9 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
-DIGIT = re.compile(r"[0-9]")
+DIGIT, LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 #: Strings worth measuring: long, of letters, digits and the signs of base64, with a digit and a letter.
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(
     r"auth|bearer|cert|cookie|credential|key|passphrase|passw|private|pwd|secret|session|signature|token", re.IGNORECASE
 )
@@ -91,6 +91,8 @@ def find_secrets(
     out = [(kind, a, b, meter(text, a, b)) for kind, a, b in found]
     near: list[list[tuple[int, int]]] = []  # pieces of each string near a sensitive word
     for m in CANDIDATE.finditer(text) if DIGIT.search(text) else ():
+        if not (DIGIT.search(text, *m.span()) and LETTER.search(text, *m.span())):
+            continue
         if near and BREAK.fullmatch(text, near[-1][-1][1], m.start()):
             near[-1].append(m.span())
         elif SENSITIVE.search(text, max(0, m.start() - reach), m.start()):

@@ -200,9 +200,19 @@ def health_distribution(state: DataFrame) -> DataFrame:
     ).orderBy("severity")
 
 
-def urgency_table(state: DataFrame, page_size: int = 25, num_buckets: int | None = None) -> DataFrame:
+def urgency_table(
+    state: DataFrame,
+    page_size: int = 25,
+    num_buckets: int | None = None,
+    order_by: str = "rul_display",
+    descending: bool = False,
+    page: int | None = None,
+) -> DataFrame:
     """Machines by urgency: lowest RUL (rounded to 2 places, ties to even) first, then MID.
 
+    ``order_by`` names another column of the result to sort by, and
+    ``page`` returns that page only, counted from 1.
+
     The rank is a parallel row number, so a fleet of millions of machines is
     ranked without a single-partition window.
     """
@@ -215,8 +225,11 @@ def urgency_table(state: DataFrame, page_size: int = 25, num_buckets: int | None
         .otherwise(F.col("timestamp"))
         .alias("timestamp"),
     )
-    order = [F.col("rul_display").asc_nulls_last(), F.col("MID").asc()]
+    column = F.col(order_by)
+    order = [column.desc_nulls_last() if descending else column.asc_nulls_last(), F.col("MID").asc()]
     ranked = global_row_number(shown, order, keys=[], name="rank", num_buckets=num_buckets)
+    if page is not None:
+        ranked = ranked.where(F.col("rank").between((page - 1) * page_size + 1, page * page_size))
     return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         (F.floor((F.col("rank") - 1) / page_size) + 1).cast("int").alias("page"),

@@ -81,22 +81,27 @@ def recent_history_stream(spark: SparkSession, data_dir: str, output: str | None
     return J.read_recent_history(spark, f"{out}/snapshots")
 
 
-def motor_message_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def motor_message_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Messages and distinct lines per motor per minute of arrival, from the reading stream.
 
     The stream emits each minute once the watermark has passed it; when the
     replay ends, the minutes still open are completed from the same
     aggregation in batch, over only the messages that arrived after the
-    final watermark less one minute (the filter reaches the scan).
+    final watermark less one minute (the filter reaches the scan).  If the
+    stream may have left out late messages, as when topic partitions are read
+    one after another, all minutes are counted anew, so none is lost.
     """
     out = output or new_output_dir(spark, "motor_message_rates")
     topic = _topic(data_dir, "reading_messages")
-    stream = MSG.stream_messages(spark, topic)
+    stream = MSG.stream_messages(spark, topic, max_files_per_trigger=max_files_per_trigger)
     q = J.start_message_rates(stream, f"{out}/windows", f"{out}/checkpoint", trigger="availableNow")
     q.awaitTermination()
     tail = MSG.read_messages(spark, topic)
+    if J.may_have_dropped(q):
+        return J.message_rate_windows(tail)
     since = J.open_since(q)
     if since is not None:
         tail = tail.where(F.col("timestamp") >= F.lit(since))
-    open_windows = J.message_rate_windows(tail)
-    return J.read_message_rates(spark, f"{out}/windows", open_windows)
+    return J.read_message_rates(spark, f"{out}/windows", J.message_rate_windows(tail))

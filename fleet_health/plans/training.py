@@ -52,14 +52,13 @@ def split_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at each stage of training preparation.
 
-    Input rows are a count of the table (the prepared table has one row per
-    input row), complete rows a count after dropping incomplete ones, and
-    capped, train and test come from one pass over the capped rows.
+    Input, prepared and complete rows are counted one by one; capped, train
+    and test come from one pass over the capped rows.
     """
     raw = history(spark, data_dir)
     numbers = H.prepare_rows(raw)
     complete = H.drop_incomplete(numbers, [*S.SENSORS, S.HOURS, S.FAILURE_LABEL])
-    first = {"input": raw.count(), "complete": complete.count()}
+    first = {"input": raw.count(), "prepared": numbers.count(), "complete": complete.count()}
     sides = SP.split_rows(SP.cap_rows(complete, CAP)).agg(
         F.count(F.lit(1)).alias("capped"),
         F.count_if(F.col("split") == "train").alias("train"),
@@ -67,7 +66,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).first()
     rows = [
         ("input", first["input"]),
-        ("prepared", first["input"]),
+        ("prepared", first["prepared"]),
         ("complete", first["complete"]),
         ("capped", sides["capped"]),
         ("train", sides["train"]),

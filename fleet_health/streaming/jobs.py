@@ -299,6 +299,19 @@ def start_message_rates(
     return _start(message_rate_windows(messages, watermark), publish, checkpoint, trigger, "append")
 
 
+def may_have_dropped(query: StreamingQuery) -> bool:
+    """Whether a query dropped rows as late, or had micro-batches, perhaps in an earlier run, that it does not report on.
+
+    The watermark follows the topic partition read first, so messages of
+    partitions read after it can be late.
+    """
+    reports = query.recentProgress
+    if not reports:
+        return True
+    dropped = sum(s["numRowsDroppedByWatermark"] for r in reports for s in r["stateOperators"])
+    return dropped > 0 or reports[-1]["batchId"] >= len({r["batchId"] for r in reports})
+
+
 def open_since(query: StreamingQuery, window_seconds: int = 60):
     """Earliest arrival time that can still belong to a window the query has not emitted.
 
@@ -343,6 +356,7 @@ __all__ = [
     "committed_batches",
     "compact_fleet_state",
     "counter_updates",
+    "may_have_dropped",
     "message_rate_windows",
     "read_batches",
     "read_counters",

@@ -166,3 +166,17 @@ def test_join_predictions_chunks_large_multiplicities(spark, monkeypatch):
     valid = FL.valid_predictions(FL.decode_predictions(envelopes(spark, msgs)))
     joined = FL.join_predictions(valid.select("MID", "timestamp", "status_label"), valid.select("MID", "timestamp", "rul_pred"))
     assert joined.count() == 25
+
+
+def test_urgency_in_another_order_and_by_page(spark):
+    # Made-up machines, two to a page.
+    rows = [(m, rul, "normal", "normal", t, 1, None) for m, rul, t in [("a", 3.0, "t2"), ("b", 1.0, "t4"), ("c", 2.0, ""), ("d", 1.0, "t1"), ("e", 9.0, "t3")]]
+    schema = "MID string, rul double, status string, original_status string, timestamp string, messages bigint, last_arrival timestamp"
+    state = spark.createDataFrame(rows, schema)
+
+    def machines(**options):
+        return [r["MID"] for r in FL.urgency_table(state, page_size=2, **options).orderBy("rank").collect()]
+
+    assert machines() == ["b", "d", "c", "a", "e"]
+    assert machines(order_by="timestamp", descending=True) == ["b", "e", "a", "d", "c"]
+    assert [machines(page=n) for n in (1, 3, 4)] == [["b", "d"], ["e"], []]

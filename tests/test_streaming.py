@@ -124,3 +124,16 @@ def test_scoring_stream_equals_batch_scoring_across_restart(spark):
     assert got.count() == 61
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     assert got.where(F.col("MID") == "m0").count() == 20
+
+
+def test_message_rates_of_partitions_read_one_after_another(spark, tmp_path):
+    from fleet_health.plans import streams
+
+    # Made-up readings of one hour in four topic partitions; each file holds one of them from start to end.
+    topic = f"{tmp_path}/reading_messages.parquet"
+    for partition in range(4):
+        payloads = [{"MID": f"m{partition}", "seq_id": i} for i in range(60)]
+        envelopes(spark, payloads, step_seconds=60, partition=partition).coalesce(1).write.mode("append").parquet(topic)
+    for output in (None, f"{tmp_path}/out", f"{tmp_path}/out"):
+        got = streams.motor_message_rates(spark, str(tmp_path), output, max_files_per_trigger=1)
+        assert got.agg(F.sum("messages")).first()[0] == got.count() == 240

@@ -69,7 +69,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
     Fails when ``path`` already exists, so an earlier export is never
     replaced.  Text is written exactly, surrounding spaces included; null
-    cells are left empty.  ``single_file`` funnels the rows through one task
+    cells are left empty and empty text is a pair of quotes.  ``single_file`` funnels the rows through one task
     and is only for small tables that a person will open.
     """
     if path_exists(df.sparkSession, path):
@@ -80,15 +80,23 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 
 
 def read_csv_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a CSV export back with the column types of the table it came from."""
+    """Read a CSV export back with the column types of the table it came from.
+
+    Empty text is told from null by its quotes.  Text may hold line breaks, so
+    each file of the export is read as a whole.
+    """
     return (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "\u0001null")  # what the reader puts in place of a cell without quotes
         .schema(like.schema)
         .csv(path)
     )

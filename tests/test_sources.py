@@ -81,3 +81,12 @@ def test_rename_columns(spark):
 
     df = spark.createDataFrame([(1.0,)], "rul double")
     assert rename_columns(df, {"rul": "hours_remaining_healthy"}).columns == ["hours_remaining_healthy"]
+
+
+def test_csv_export_keeps_all_text(spark, tmp_path):
+    # Made-up cells that plain CSV tends to lose.
+    texts = ["", " ", None, "two\nlines", 'a "quoted" word', "back\\slash", '\\"', "a,b", "NaN", "null"]
+    df = spark.createDataFrame([(i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)], "i int, text string, number double")
+    T.export_csv(df, f"{tmp_path}/export")
+    back = T.read_csv_export(spark, f"{tmp_path}/export", df)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

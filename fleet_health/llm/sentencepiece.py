@@ -16,6 +16,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -26,8 +27,12 @@ from fleet_health.llm.texts import add_columns, load_documents
 
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: Distinct word-like segments, and the longest ones, that a task remembers.
-REMEMBERED, LONGEST = 150_000, 48
+#: Distinct word-like segments, and the longest ones, that a Python worker remembers.
+REMEMBERED, LONGEST = 800_000, 48
+#: Pairs of neighbouring pieces that a Python worker remembers.
+PAIRS = 300_000
+#: Ranks below that of every piece.
+NEVER = float("-inf")
 
 
 def read_model(path: str) -> bytes:
@@ -37,13 +42,18 @@ def read_model(path: str) -> bytes:
 
 
 class PieceCodec(dict):
-    """Encoder and decoder of one model; as a dictionary, the ids of the segments met so far."""
+    """Encoder and decoder of one model; as a dictionary, the ids of the segments met lately.
+
+    When half of what may be remembered is reached, the dictionary starts
+    anew, and segments that are met again come over from the older half.
+    """
 
     def __init__(self, model: bytes, remembered: int = REMEMBERED):
         super().__init__()
         self._library = sp = SentencePieceProcessor(model_proto=model)
-        self._remembered = remembered
+        self._half, self._older = max(1, remembered // 2), {}
         ids = range(sp.vocab_size())
+        self.decimal = list(map(str, ids))
         special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i)}
         if not any(map(sp.is_byte, ids)) or any(map(sp.is_unused, ids)):
             raise ValueError("the model needs byte fallback and no unused pieces")
@@ -55,7 +65,7 @@ class PieceCodec(dict):
             if self._merge(piece) == [piece]:  # others can never come out of merging
                 self._matches.add_word(piece, piece)
         self._matches.make_automaton()
-        self.fits = lru_cache(maxsize=remembered)(self._fits)
+        self.fits = lru_cache(maxsize=PAIRS)(self._fits)
         # no piece goes on after a space or holds these characters: texts can be cut there
         apart = "".join(c for c in "\n\t\r" if not any(c in piece for piece in self._ids))
         whole = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
@@ -64,15 +74,16 @@ class PieceCodec(dict):
     def _merge(self, text: str) -> list[str]:
         """Merge a short string: the best-ranked neighbours first, the leftmost of equals."""
         parts, rank = list(text), self._ranks.get
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                r = rank(parts[i] + parts[i + 1])
-                if r is not None and (best is None or r > best):
-                    best, at = r, i
-            if best is None:
-                return parts
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        ranks = [rank(a + b, NEVER) for a, b in pairwise(parts)]
+        while ranks and (best := max(ranks)) > NEVER:
+            at = ranks.index(best)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], NEVER)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], NEVER)
+        return parts
 
     def _fits(self, left: str, right: str) -> bool:
         return self._merge(left + right) == [left, right]
@@ -99,6 +110,15 @@ class PieceCodec(dict):
         return path
 
     def __missing__(self, segment: str) -> bytes:
+        ids = self._older.get(segment) or self._encode_segment(segment)
+        if len(segment) <= LONGEST:
+            if len(self) >= self._half:
+                self._older = dict(self)
+                self.clear()
+            self[segment] = ids
+        return ids
+
+    def _encode_segment(self, segment: str) -> bytes:
         out = array("i")
         for piece in self._pieces(segment):
             known = self._ids.get(piece)
@@ -106,12 +126,7 @@ class PieceCodec(dict):
                 out.extend(self._bytes[b] for b in piece.encode("utf-8"))
             else:
                 out.append(known)
-        ids = out.tobytes()
-        if len(segment) <= LONGEST:
-            if len(self) >= self._remembered:
-                self.clear()
-            self[segment] = ids
-        return ids
+        return out.tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text, without begin and end ids; null counts as empty."""
@@ -122,6 +137,12 @@ class PieceCodec(dict):
         return self._library.decode(ids)
 
 
+@lru_cache(maxsize=1)
+def worker_codec(model: bytes) -> PieceCodec:
+    """The codec of this Python worker, which goes on from task to task with what it remembers."""
+    return PieceCodec(model)
+
+
 def encode_texts(
     df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", keep: list[str] | None = None
 ) -> DataFrame:
@@ -133,7 +154,7 @@ def encode_texts(
     """
 
     def start():
-        codec = PieceCodec(model)
+        codec = worker_codec(model)
         return lambda texts: [[codec.encode(t) for t in texts]]
 
     return add_columns(df, [text], f"`{ids}` array<int>", start, keep)
@@ -157,7 +178,7 @@ def encode_and_decode(df: DataFrame, model: bytes, text: str = "text", ids: str
     """
 
     def start():
-        codec = PieceCodec(model)
+        codec = worker_codec(model)
 
         def both(texts):
             encoded = [codec.encode(t) for t in texts]
@@ -181,11 +202,11 @@ def piece_round_trip(spark: SparkSession, folder: str, model_file: str | None =
         return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
     def start():
-        codec = PieceCodec(model)
+        codec = worker_codec(model)
 
         def both(texts):
             ids = [codec.encode(t).tolist() for t in texts]
-            listed = [digest(",".join(map(str, i))) for i in ids]
+            listed = [digest(",".join(map(codec.decimal.__getitem__, i))) for i in ids]
             return [[len(i) for i in ids], listed, [digest(codec.decode(i)) for i in ids]]
 
         return both

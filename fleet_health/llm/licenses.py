@@ -5,14 +5,12 @@ rare.  Each notice is indexed by its rarest words and their places.  A text
 that repeats a notice has those words at the same distance from one another,
 so every hit votes for the place where the notice would begin; where enough
 of the words agree, and the notice's key phrase stands in the text too, the
-text has that license.  Everything runs as DataFrame functions.
+text has that license.  Short names of licenses are indexed by all of their
+words, which must all agree.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +46,9 @@ NOTICES = [
     ("reserved", "all rights reserved", "all rights reserved"),
 ]
 
+#: All that the index holds: the notices, then the names, which are their own key phrases.
+ENTRIES = NOTICES + [(label, phrase, phrase) for phrase, label in PHRASES.items()]
+
 #: Words by which a notice is indexed, and the share of them that must agree on its place.
 INDEXED_WORDS, AGREEING = 6, 0.75
 
@@ -65,35 +66,34 @@ def _words(normal: Column) -> Column:
     return F.array_remove(F.split(F.trim(normal), " "), "")
 
 
-def _phrase_starts(normal: Column, phrase: str) -> Column:
-    """Places, in words from 0, where the phrase's words stand side by side."""
-    wanted = phrase.split()
-    words = _words(normal)
-
-    def here(word: Column, at: Column) -> Column:
-        return reduce(lambda a, b: a & b, (F.get(words, at + i) == w for i, w in enumerate(wanted)))
-
-    numbered = F.transform(words, lambda word, at: F.when((word == wanted[0]) & here(word, at), at))
-    found = F.filter(numbered, lambda at: at.isNotNull())
-    return F.when(F.contains(normal, F.lit(f" {phrase} ")), found).otherwise(F.array().cast("array<int>"))
+def _key_phrases(normal: Column) -> Column:
+    """Numbers of the entries whose key phrase stands in the text."""
+    return F.array_compact(
+        F.array(*(F.when(F.contains(normal, F.lit(f" {phrase} ")), F.lit(n)) for n, (_, _, phrase) in enumerate(ENTRIES)))
+    )
 
 
 def index_notices(normal: DataFrame) -> DataFrame:
-    """The positional index (word, notice, place, bit, indexed): each notice's rarest words in these texts.
+    """The positional index (word, entry, place, bit, indexed) of all notices and names.
 
-    ``normal`` has the column ``words``.  At most ``INDEXED_WORDS`` rows for
-    each notice, whatever the number of texts; ``indexed`` is how many it has.
-    Words that no text holds could never agree and are left out.
+    ``normal`` has the column ``words``.  A notice is indexed by the
+    ``INDEXED_WORDS`` of its words that the fewest of these texts hold, a name
+    by all of its words; ``indexed`` is how many those are.  Notice words that
+    no text holds could never agree and are left out.
     """
     vocabulary = sorted({w for _, notice, _ in NOTICES for w in notice.split()})
     held = normal.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("word"))
     texts = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}  # one row for each notice word
     rows = []
-    for notice, (_, text, _) in enumerate(NOTICES):
+    for entry, (_, text, _) in enumerate(ENTRIES):
         words = text.split()
-        rarest = sorted((texts[w], at, w) for at, w in enumerate(words) if w in texts and words.index(w) == at)[:INDEXED_WORDS]
-        rows += [(w, notice, at, 1 << bit, len(rarest)) for bit, (_, at, w) in enumerate(rarest)]
-    return normal.sparkSession.createDataFrame(rows, "word string, notice int, place int, bit long, indexed int")
+        if entry < len(NOTICES):
+            rarest = sorted((texts[w], at, w) for at, w in enumerate(words) if w in texts and words.index(w) == at)
+            indexed = [(at, w) for _, at, w in rarest[:INDEXED_WORDS]]
+        else:
+            indexed = list(enumerate(words))
+        rows += [(w, entry, at, 1 << bit, len(indexed)) for bit, (at, w) in enumerate(indexed)]
+    return normal.sparkSession.createDataFrame(rows, "word string, entry int, place int, bit long, indexed int")
 
 
 def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -101,45 +101,52 @@ def scan_licenses(df: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     Returns the key, ``n_words``; ``n_base``, ``first_word``, ``last_word``
     and ``base_labels`` for the names in ``PHRASES``; ``labels``, which adds
-    the notices found through the index; and ``score``: 1 where a name
-    stands, else the largest share of a notice's indexed words that agree.
-    Null and empty texts have no words and no labels.  Rows that repeat a key
-    are told apart by their text.
+    the notices; and ``score``: 1 where a name stands, else the largest share
+    of a notice's indexed words that agree.  Names and notices are both found
+    through the index; a name counts where all of its words agree.  Null and
+    empty texts have no words and no labels.  Rows that repeat a key are told
+    apart by their text.
     """
     rows = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"), normal_text(F.col(text)).alias("normal"))
-    words = rows.select("key", "hash", _words(F.col("normal")).alias("words"))
-    index = index_notices(words)
+    words = _words(F.col("normal"))
+    index = index_notices(rows.select(words.alias("words")))
+    # A text without any key phrase can have no license, so its words are not looked up.
+    phrased = rows.withColumn("phrased", _key_phrases(F.col("normal")))
+    phrased = phrased.withColumn("words", F.when(F.size("phrased") > 0, words))
     hits = (
-        words.select("key", "hash", F.posexplode("words").alias("at", "word"))
+        # Unlike posexplode, the outer form adds no filter that would compute all key phrases once more.
+        phrased.select("key", "hash", "phrased", F.posexplode_outer("words").alias("at", "word"))
         .join(F.broadcast(index), "word")
-        .groupBy("key", "hash", "notice", (F.col("at") - F.col("place")).alias("begin"))
-        .agg((F.bit_count(F.bit_or("bit")) / F.max("indexed")).alias("share"))
+        .filter(F.array_contains("phrased", F.col("entry")))
     )
-    aligned = hits.filter(F.col("share") >= AGREEING)
-    voted = aligned.groupBy("key", "hash").agg(F.collect_set("notice").alias("notices"), F.max("share").alias("share"))
-
-    starts = F.concat(*(_phrase_starts(F.col("normal"), p) for p in PHRASES))
-    named = F.array_compact(F.array(*(F.when(F.contains("normal", F.lit(f" {p} ")), F.lit(l)) for p, l in PHRASES.items())))
-    phrased = F.array_compact(
-        F.array(*(F.when(F.contains("normal", F.lit(f" {p} ")), F.lit(n)) for n, (_, _, p) in enumerate(NOTICES)))
+    votes = hits.groupBy("key", "hash", "entry", (F.col("at") - F.col("place")).alias("begin")).agg(
+        (F.bit_count(F.bit_or("bit")) / F.max("indexed")).alias("share")
     )
-    base = rows.select(
-        "key", "hash", F.size(_words(F.col("normal"))).cast("long").alias("n_words"),
-        starts.alias("starts"), named.alias("named"), phrased.alias("phrased"),
+    is_name = F.col("entry") >= len(NOTICES)
+    name_at = F.when(is_name, F.col("begin"))
+    label = F.element_at(F.array(*(F.lit(l) for l, _, _ in ENTRIES)), F.col("entry") + 1)
+    found = votes.filter(F.col("share") >= F.when(is_name, 1.0).otherwise(AGREEING)).groupBy("key", "hash").agg(
+        F.count(name_at).alias("n_base"),
+        F.min(name_at).cast("long").alias("first_word"),
+        F.max(name_at).cast("long").alias("last_word"),
+        F.collect_set(F.when(is_name, label)).alias("named"),
+        F.collect_set(label).alias("labels"),
+        F.max("share").alias("score"),
     )
-    label = F.array(*(F.lit(l) for l, _, _ in NOTICES))
-    none = F.array().cast("array<int>")
-    verified = F.array_intersect(F.col("phrased"), F.coalesce("notices", none))
-    labels = F.array_union("named", F.transform(verified, lambda n: F.element_at(label, n + 1)))
-    return base.join(voted, (base.key.eqNullSafe(voted.key)) & (base.hash == voted.hash), "left").select(
-        base.key.alias(key),
+    sizes = rows.select("key", "hash", F.size(words).cast("long").alias("n_words"))
+
+    def listed(labels: str) -> Column:
+        return F.coalesce(F.array_join(F.sort_array(labels), ","), F.lit(""))
+
+    return sizes.join(found, sizes.key.eqNullSafe(found.key) & (sizes.hash == found.hash), "left").select(
+        sizes.key.alias(key),
         "n_words",
-        F.size("starts").cast("long").alias("n_base"),
-        F.array_min("starts").cast("long").alias("first_word"),
-        F.array_max("starts").cast("long").alias("last_word"),
-        F.array_join(F.sort_array(F.array_distinct("named")), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_distinct(labels)), ",").alias("labels"),
-        F.when(F.size("named") > 0, 1.0).when(F.size(verified) > 0, F.col("share")).otherwise(0.0).alias("score"),
+        F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
+        "first_word",
+        "last_word",
+        listed("named").alias("base_labels"),
+        listed("labels").alias("labels"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
     )
 
 

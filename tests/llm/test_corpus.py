@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from itertools import combinations
 
 import pytest
@@ -245,3 +246,24 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark, data_root):
             assert got.count() <= df.count(), name
             if name != corpus_pipeline.STAGES[-1][0]:
                 assert got.columns == df.columns, name
+
+
+def test_license_names_equal_a_plain_search_of_every_document(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    expected = {}
+    for row in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect():
+        words = word.findall((row.text or "").translate(lower))
+        places = [
+            (at, label)
+            for phrase, label in licenses.PHRASES.items()
+            for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        starts = [at for at, _ in places]
+        labels = ",".join(sorted({label for _, label in places}))
+        expected[row.doc_id] = (len(words), len(starts), min(starts, default=None), max(starts, default=None), labels)
+    got = licenses.license_report(spark, folder).collect()
+    assert {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got} == expected
+    assert any(n for _, n, *_ in expected.values())

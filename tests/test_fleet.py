@@ -168,6 +168,17 @@ def test_join_predictions_chunks_large_multiplicities(spark, monkeypatch):
     assert joined.count() == 25
 
 
+def test_join_predictions_spreads_the_rows_of_one_key(spark, monkeypatch):
+    # Made-up predictions: one key 200 times on each side, generated in chunks of 100.
+    monkeypatch.setattr(FL, "COPY_CHUNK", 100)
+    msgs = [{"MID": "k", "timestamp": "t", "rul_pred": 1.0}] * 200
+    valid = FL.valid_predictions(FL.decode_predictions(envelopes(spark, msgs)))
+    joined = FL.join_predictions(valid.select("MID", "timestamp", "status_label"), valid.select("MID", "timestamp", "rul_pred"))
+    shares = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 40_000
+    assert max(shares) < 20_000
+
+
 def test_urgency_in_another_order_and_by_page(spark):
     # Made-up machines, two to a page.
     rows = [(m, rul, "normal", "normal", t, 1, None) for m, rul, t in [("a", 3.0, "t2"), ("b", 1.0, "t4"), ("c", 2.0, ""), ("d", 1.0, "t1"), ("e", 9.0, "t3")]]

@@ -7,9 +7,11 @@ common ones, it would meet many candidates; such a document gets a longer
 prefix, and a pair must then share as many prefix members more before its full
 sets are compared.  No link is lost.
 
-Long posting lists are not expanded into pairs.  Their members are first
-compared with one central member; those that this connects with it, directly or
-through others, are one group already, and only pairs with the rest remain.
+Posting lists are not expanded into pairs.  Their members are first compared
+with one central member; those that this connects with it, directly or through
+others, are one group already, and only pairs with the rest remain.  Documents
+with too many prefix members that no other prefix holds have too few left to
+share, and are not compared with each other.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ COMMON, COMMON_KEPT = 10, 500_000
 COUNTED, SEEN = 2_000_000, 3
 #: Most prefix members a pair may have to share.
 MOST_MATCHES = 6
-#: Posting lists from this length on are first compared with their centre.
+#: In posting lists from this length on, every member is compared with the centre, in shorter ones those that may be similar by this list.
 LONG_LIST = 12
 #: Keys sent to all executors to pick out texts; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
@@ -146,6 +148,16 @@ def _of_like_size(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _apart(alone: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether a set has so many members of its own that a similar one of the other size is out of reach."""
+    return alone > size - _shared_at_least(size, other, percent)
+
+
+def _prefix_end(size: Column, other: Column, matches: Column, percent: int) -> Column:
+    """Position in the order before which a set shares ``matches`` members with a similar one of the other size."""
+    return size - _shared_at_least(size, other, percent) + matches
+
+
 def _differing_bits(a: Column, b: Column) -> Column:
     """Bits in which two parity sketches differ, at the smaller width; null if one is over twice as wide."""
 
@@ -184,6 +196,31 @@ def similar_sets(pairs: DataFrame, rows: DataFrame, sets_of: Callable[[DataFrame
     return both.filter(shared * 100 >= union * percent).select("a", "b").distinct()
 
 
+def shared_members(member: DataFrame, percent: int) -> DataFrame:
+    """Rows (a, b, matches) for prefix members that two sets share which may be similar and are not yet connected."""
+    x, y = member.filter("not near").alias("x"), member.filter("not centre").alias("y")
+    col = F.col
+    matches = F.least("x.matches", "y.matches")
+    conditions = [
+        col("x.token") == col("y.token"),
+        col("x.root") != col("y.root"),
+        col("y.near") & (col("x.node") != col("y.node")) | (col("x.node") < col("y.node")),
+        _of_like_size(col("x.n"), col("y.n"), percent),
+    ]
+    # The prefix that ends first in the common order shows all that it shares with the other set.
+    x_apart, y_apart = (_apart(col(f"{a}.alone"), col(f"{a}.n"), col(f"{b}.n"), percent) for a, b in ("xy", "yx"))
+    conditions.append(~(x_apart & y_apart))
+    for one, other in (("x", "y"), ("y", "x")):
+        end = _prefix_end(col(f"{one}.n"), col(f"{other}.n"), matches, percent)
+        conditions += [col(f"{one}.at") < end, F.get(f"{one}.held.at", matches - 1) < end]
+    # Where one match is enough, a pair is taken at the first member that it is seen to share.
+    first = F.get(F.array_intersect("x.held.token", "y.held.token"), F.lit(0))
+    conditions.append((matches > 1) | (F.coalesce(first, "x.token") == col("x.token")))
+    return x.join(y, reduce(lambda a, b: a & b, conditions)).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("matches")
+    )
+
+
 def link_similar(
     df: DataFrame,
     key: str = "doc_id",
@@ -229,38 +266,33 @@ def link_similar(
     token = Window.partitionBy("token")
     postings = known.dropDuplicates(["node"]).select("node", "n", "matches", F.posexplode("prefix").alias("at", "token"))
     listed = postings.withColumn("listed", F.count("*").over(token)).withColumn(
-        "centre", F.min(F.struct("at", "node", "n")).over(token)
+        "centre", F.min(F.struct("at", "node", "n", "matches")).over(token)
     )
     shared = cut_lineage(listed.filter("listed > 1"))
 
-    long = shared.filter((F.col("listed") >= LONG_LIST) & (F.col("node") != F.col("centre.node")))
-    spokes = long.filter(_of_like_size(F.col("n"), F.col("centre.n"), percent))
+    col = F.col
+    matches = F.least("matches", "centre.matches")
+    meets = (col("at") < _prefix_end(col("n"), col("centre.n"), matches, percent)) & (
+        col("centre.at") < _prefix_end(col("centre.n"), col("n"), matches, percent)
+    )
+    spokes = shared.filter((col("node") != col("centre.node")) & _of_like_size(col("n"), col("centre.n"), percent))
+    spokes = spokes.filter((col("listed") >= LONG_LIST) | meets)
     spokes = cut_lineage(spokes.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
     # Members that these links connect with their list's centre, directly or not, need no comparing with each other.
     linked = connect(similar_sets(spokes, known, sets_of, percent))
     centres = linked.select(F.col("node").alias("to"), F.col("root").alias("centre_root"))
     member = shared.withColumn("to", F.col("centre.node")).join(linked, "node", "left").join(centres, "to", "left")
-    root = F.coalesce("root", "node")
-    is_centre = (F.col("listed") >= LONG_LIST) & (F.col("node") == F.col("to"))
-    member = member.select(
-        "token", "node", "n", "matches", "at", root.alias("root"),
-        (root == F.coalesce("centre_root", "to")).alias("near"), is_centre.alias("centre"),
+    # A set's first members that others hold too, with their places in its order.
+    held = shared.groupBy("node").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("at", "token"))), 1, MOST_MATCHES).alias("held"), F.count("*").alias("times")
     )
-    x, y = member.filter("not near").alias("x"), member.filter("not centre").alias("y")
-    col = F.col
-    needed = _shared_at_least(col("x.n"), col("y.n"), percent)
-    matches = F.least("x.matches", "y.matches")
-    conditions = [
-        col("x.token") == col("y.token"),
-        col("x.root") != col("y.root"),
-        col("y.near") & (col("x.node") != col("y.node")) | (col("x.node") < col("y.node")),
-        _of_like_size(col("x.n"), col("y.n"), percent),
-        col("x.at") < col("x.n") - needed + matches,
-        col("y.at") < col("y.n") - needed + matches,
-    ]
-    met = x.join(y, reduce(lambda a, b: a & b, conditions)).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("matches")
+    alone = col("n") - F.ceil(col("n") * percent / 100) + col("matches") - col("times")
+    root = F.coalesce("root", "node")
+    member = member.join(held, "node").select(
+        "token", "node", "n", "matches", "at", "held", alone.alias("alone"), root.alias("root"),
+        (root == F.coalesce("centre_root", "to")).alias("near"), (col("node") == col("to")).alias("centre"),
     )
+    met = shared_members(member, percent)
     candidates = met.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("matches").alias("matches"))
     pairs = cut_lineage(candidates.filter("met >= matches").select("a", "b"))
     roots = connect(similar_sets(pairs, known, sets_of, percent).union(linked))

@@ -185,6 +185,19 @@ def test_groups_equal_brute_force(spark, size, percent):
     assert sorted(map(tuple, got.collect())) == groups_by_force(rows, size, percent)
 
 
+def test_half_alike_texts_meet_once_at_most(spark, monkeypatch):
+    """Eight texts share half their words: many common prefix members, yet no more rows than pairs."""
+    rnd, rows = random.Random(3), []
+    words = [str(i) for i in range(10_000)]
+    passage = " ".join(rnd.choices(words, k=100))
+    texts = [f"{passage} {' '.join(rnd.choices(words, k=100))}" for _ in range(8)]
+    met = jaccard.shared_members
+    monkeypatch.setattr(jaccard, "shared_members", lambda *a: rows.append(met(*a)) or rows[-1])
+    got = jaccard.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(r.component_id == r.doc_id for r in got.collect())
+    assert rows[0].count() <= 28
+
+
 def test_sketches_never_differ_more_than_sets(spark):
     """Widths equal, one fold apart (65 members against 60) and further apart (no figure)."""
     rnd = random.Random(1)

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from fleet_health.llm.texts import add_columns, load_documents
+from fleet_health.llm.texts import add_columns, keep_in_worker, load_documents
 
 #: Stands for a space in pieces.
 SPACE = "▁"
@@ -137,10 +137,9 @@ class PieceCodec(dict):
         return self._library.decode(ids)
 
 
-@lru_cache(maxsize=1)
 def worker_codec(model: bytes) -> PieceCodec:
-    """The codec of this Python worker, which goes on from task to task with what it remembers."""
-    return PieceCodec(model)
+    """The codec of this Python worker, which goes on from one encoding task to the next with what it remembers."""
+    return keep_in_worker(PieceCodec, model)
 
 
 def encode_texts(

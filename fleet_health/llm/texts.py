@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -21,6 +22,30 @@ def load_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return load_table(spark, folder, "documents").select("doc_id", "text", *columns)
 
 
+_kept: dict = {}
+_asked: set = set()
+
+
+def keep_in_worker(make: Callable, *args):
+    """What ``make(*args)`` gives, kept by this Python worker until it runs a task that does not ask for it."""
+    key = (make, args)
+    _asked.add(key)
+    if key not in _kept:
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
+def start_task(start: Callable[[], Callable]) -> Callable:
+    """Call ``start`` for a new task and let go of what earlier tasks kept and this one does not need."""
+    _asked.clear()
+    compute = start()
+    if spare := _kept.keys() - _asked:
+        for key in spare:
+            del _kept[key]
+        gc.collect()
+    return compute
+
+
 def add_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -44,7 +69,7 @@ def add_columns(
     source = list(dict.fromkeys([*kept, *inputs]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = start()
+        compute = start_task(start)
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(at, SLICE_ROWS)

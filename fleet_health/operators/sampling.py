@@ -44,30 +44,34 @@ def cap_rows(
     the top ``n`` through one task: a histogram of distinct keys over the top
     ``prefix_bits`` of the hash (at most 2**prefix_bits rows) locates the
     bucket holding the n-th key, and only that bucket's keys are ordered to
-    find the exact cut-off.  Copies of a kept key are all kept.  ``n=None``
-    keeps everything.
+    find the exact cut-off.  The keys are kept from one step to the next, so
+    the rows are read and cleaned once for them.  Copies of a kept key are all
+    kept.  ``n=None`` keeps everything.
     """
     hashed = with_hash(df, key, seed)
     if n is None:
         return hashed.drop("_key")
     shift = 32 - prefix_bits
-    keys = hashed.select("_key", "h").distinct().withColumn("_hb", F.shiftright(F.col("h"), shift))
-    hist = keys.groupBy("_hb").agg(F.count(F.lit(1)).alias("_c"))
-    total = hist.agg(F.sum("_c")).first()[0] or 0
-    if total <= n:
-        return hashed.drop("_key")
-    w = Window.orderBy("_hb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_before", F.col("_cum") - F.col("_c"))
-    hit = cum.where(F.col("_cum") >= n).orderBy("_hb").first()
-    bucket, before = hit["_hb"], hit["_before"]
-    need = n - before
-    edge = (
-        keys.where(F.col("_hb") == bucket)
-        .orderBy("h", "_key")
-        .limit(int(need))
-        .agg(F.max(F.struct("h", "_key")).alias("m"))
-        .first()["m"]
-    )
+    keys = hashed.select("_key", "h").distinct().withColumn("_hb", F.shiftright(F.col("h"), shift)).persist()
+    try:
+        hist = keys.groupBy("_hb").agg(F.count(F.lit(1)).alias("_c"))
+        total = hist.agg(F.sum("_c")).first()[0] or 0
+        if total <= n:
+            return hashed.drop("_key")
+        w = Window.orderBy("_hb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = hist.withColumn("_cum", F.sum("_c").over(w)).withColumn("_before", F.col("_cum") - F.col("_c"))
+        hit = cum.where(F.col("_cum") >= n).orderBy("_hb").first()
+        bucket, before = hit["_hb"], hit["_before"]
+        need = n - before
+        edge = (
+            keys.where(F.col("_hb") == bucket)
+            .orderBy("h", "_key")
+            .limit(int(need))
+            .agg(F.max(F.struct("h", "_key")).alias("m"))
+            .first()["m"]
+        )
+    finally:
+        keys.unpersist()
     h_cut, key_cut = edge["h"], edge["_key"]
     keep = (F.col("h") < h_cut) | ((F.col("h") == h_cut) & (F.col("_key") <= key_cut))
     return hashed.where(keep).drop("_key")

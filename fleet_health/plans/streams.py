@@ -26,7 +26,7 @@ def _topic(data_dir: str, name: str) -> str:
 def _scoring(spark: SparkSession, data_dir: str, out: str, starting_offsets: str) -> str:
     """Score what the reading topic holds and has not been scored yet; returns the prediction topic."""
     topic = f"{out}/predictions"
-    stream = MSG.stream_messages(spark, _topic(data_dir, "reading_messages"), starting_offsets)
+    stream = MSG.spread_messages(MSG.stream_messages(spark, _topic(data_dir, "reading_messages"), starting_offsets))
     J.start_scoring(stream, *saved_models(spark, data_dir), topic, f"{out}/checkpoint", "availableNow").awaitTermination()
     return topic
 

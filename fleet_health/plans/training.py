@@ -125,9 +125,14 @@ def _train_test(spark: SparkSession, data_dir: str, by_run: bool = False, max_ro
     return tagged, train, test
 
 
-def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP) -> DataFrame:
-    """Fit the deployed forest of hours left, save it, reload it and report held-out R squared."""
-    tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
+def train_rul_forest(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP, rows: tuple | None = None
+) -> DataFrame:
+    """Fit the deployed forest of hours left, save it, reload it and report held-out R squared.
+
+    ``rows`` takes what ``_train_test`` gave, to fit several models on it; the caller lets go of it.
+    """
+    tagged, train, test = rows or _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_rul(train, S.SENSORS, "forest")
         path = model_path or f"{derived_dir(spark, "models", data_dir)}/forest_rul"
@@ -145,12 +150,18 @@ def train_rul_forest(spark: SparkSession, data_dir: str, model_path: str | None
             "model string, train_rows bigint, test_rows bigint, r2 double",
         )
     finally:
-        tagged.unpersist()
+        if rows is None:
+            tagged.unpersist()
 
 
-def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP) -> DataFrame:
-    """Fit the deployed failure classifier, save, reload and report accuracy and majority rate."""
-    tagged, train, test = _train_test(spark, data_dir, max_rows=max_rows)
+def train_failure_classifier(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, max_rows: int | None = CAP, rows: tuple | None = None
+) -> DataFrame:
+    """Fit the deployed failure classifier, save, reload and report accuracy and majority rate.
+
+    ``rows`` is as in ``train_rul_forest``.
+    """
+    tagged, train, test = rows or _train_test(spark, data_dir, max_rows=max_rows)
     try:
         model = M.fit_failure(train, S.SENSORS)
         path = model_path or f"{derived_dir(spark, "models", data_dir)}/forest_failure"
@@ -168,7 +179,8 @@ def train_failure_classifier(spark: SparkSession, data_dir: str, model_path: str
             "model string, train_rows bigint, test_rows bigint, majority_rate double, accuracy double",
         )
     finally:
-        tagged.unpersist()
+        if rows is None:
+            tagged.unpersist()
 
 
 def compare_rul_models(spark: SparkSession, data_dir: str, max_rows: int | None = CAP) -> DataFrame:
@@ -212,13 +224,21 @@ def train_rul_forest_by_run(spark: SparkSession, data_dir: str, max_rows: int |
 
 
 def saved_models(spark: SparkSession, data_dir: str):
-    """The deployed RUL forest and failure classifier for ``data_dir``, trained once and reused."""
+    """The deployed RUL forest and failure classifier for ``data_dir``, trained once, on the same rows, and reused."""
     root = derived_dir(spark, "models", data_dir)
     rul_path, fail_path = f"{root}/forest_rul", f"{root}/forest_failure"
-    if not M.has_model(spark, rul_path):
-        train_rul_forest(spark, data_dir, rul_path)
-    if not M.has_model(spark, fail_path):
-        train_failure_classifier(spark, data_dir, fail_path)
+    missing = [
+        (train, path)
+        for train, path in ((train_rul_forest, rul_path), (train_failure_classifier, fail_path))
+        if not M.has_model(spark, path)
+    ]
+    if missing:
+        rows = _train_test(spark, data_dir)
+        try:
+            for train, path in missing:
+                train(spark, data_dir, path, rows=rows)
+        finally:
+            rows[0].unpersist()
     return M.load_model(rul_path), M.load_model(fail_path)
 
 
@@ -241,7 +261,8 @@ def score_readings_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     the job returns them decoded.
     """
     rul_model, fail_model = saved_models(spark, data_dir)
-    predictions = scored_predictions(T.load_table(spark, data_dir, "reading_messages"), rul_model, fail_model)
+    readings = MSG.spread_messages(T.load_table(spark, data_dir, "reading_messages"))
+    predictions = scored_predictions(readings, rul_model, fail_model)
     sink = f"{new_output_dir(spark, 'score_readings_batch')}/predictions"
     MSG.write_messages(predictions, sink)
     return MSG.decoded_prediction_values(MSG.read_messages(spark, sink))

@@ -92,6 +92,16 @@ def stream_messages(
     return reader.parquet(folder)
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """The same messages, dealt evenly to tasks by partition and offset.
+
+    A few large files would otherwise keep only as many cores busy, whatever
+    work each message takes.  Several tasks a core even out their run times.
+    """
+    tasks = 4 * messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(tasks, "partition", "offset")
+
+
 def _envelope(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Those of the named envelope columns that ``df`` has, with the types of an envelope."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.ENVELOPE if f.name in names and f.name in df.columns])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import subprocess
 import sys
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from fleet_health import schema as S
 from fleet_health.operators import fleet as FL
 from fleet_health.operators import models as M
-from fleet_health.plans import readings, streams
+from fleet_health.plans import readings, streams, training
 from fleet_health.sources import messages as MSG
 from fleet_health.streaming import jobs as J
 from helpers import envelopes
@@ -89,6 +90,31 @@ def test_live_monitor_goes_on_where_it_stopped(spark, models, tmp_path, monkeypa
     assert resumed.exceptAll(anew).isEmpty() and anew.exceptAll(resumed).isEmpty()
 
 
+def test_one_file_of_readings_is_scored_by_many_tasks(spark, models, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "saved_models", lambda *_: models)
+    monkeypatch.setattr(training, "saved_models", lambda *_: models)
+    folder, out = str(tmp_path / "tables"), tmp_path / "live"
+    envelopes(spark, [made_up_reading(i) for i in range(200)]).coalesce(1).write.parquet(f"{folder}/reading_messages.parquet")
+    assert streams.score_readings_stream(spark, folder, output=str(out)).count() == 200
+    assert len(list((out / "predictions").glob("*.parquet"))) > 8
+    batch = training.score_readings_batch(spark, folder)
+    assert batch.count() == 200
+    assert len(batch.inputFiles()) > 8
+
+
+def test_both_models_learn_from_rows_prepared_once(spark, tmp_path, monkeypatch):
+    # Made-up training rows, just enough to fit two small models.
+    rows = [("a", str(i), *(float((i * (k + 3)) % 17) for k in range(len(S.SENSORS))), float(i % 40) * 5, float(i % 40 < 10)) for i in range(80)]
+    fields = ", ".join([f"{S.SOURCE} string, {S.ROW_INDEX} string", *(f"{c} double" for c in [*S.SENSORS, S.HOURS, S.FAILURE_LABEL])])
+    prepared, asked = spark.createDataFrame(rows, fields), []
+    monkeypatch.setattr(training, "capped_rows", lambda *a: asked.append(a) or prepared)
+    for fit in ("fit_rul", "fit_failure"):
+        monkeypatch.setattr(M, fit, partial(getattr(M, fit), numTrees=3, maxDepth=4))
+    rul_model, failure_model = training.saved_models(spark, str(tmp_path))
+    assert len(asked) == 1
+    assert M.score(prepared, rul_model, failure_model).count() == 80
+
+
 SECOND_SESSION = """
 import sys
 from pyspark.sql import SparkSession

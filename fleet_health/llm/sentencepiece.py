@@ -28,9 +28,11 @@ from fleet_health.llm.texts import add_columns, keep_in_worker, load_documents
 #: Stands for a space in pieces.
 SPACE = "▁"
 #: Distinct word-like segments, and the longest ones, that a Python worker remembers.
-REMEMBERED, LONGEST = 800_000, 48
+REMEMBERED, LONGEST = 300_000, 48
 #: Pairs of neighbouring pieces that a Python worker remembers.
-PAIRS = 300_000
+PAIRS = 200_000
+#: Marks, by hash, for segments met once; a power of two.
+MARKS = 1 << 21
 #: Ranks below that of every piece.
 NEVER = float("-inf")
 
@@ -42,16 +44,19 @@ def read_model(path: str) -> bytes:
 
 
 class PieceCodec(dict):
-    """Encoder and decoder of one model; as a dictionary, the ids of the segments met lately.
+    """Encoder and decoder of one model; as a dictionary, the ids of the segments met repeatedly of late.
 
-    When half of what may be remembered is reached, the dictionary starts
-    anew, and segments that are met again come over from the older half.
+    Most distinct segments of a corpus occur once, so the first time only
+    leaves a mark.  When half of what may be remembered is reached, the
+    dictionary starts anew, and segments that are met again come over from the
+    older half.
     """
 
     def __init__(self, model: bytes, remembered: int = REMEMBERED):
         super().__init__()
         self._library = sp = SentencePieceProcessor(model_proto=model)
         self._half, self._older = max(1, remembered // 2), {}
+        self._met = bytearray(MARKS)
         ids = range(sp.vocab_size())
         self.decimal = list(map(str, ids))
         special = {i for i in ids if sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i)}
@@ -110,10 +115,15 @@ class PieceCodec(dict):
         return path
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self._older.get(segment) or self._encode_segment(segment)
+        ids = self._older.get(segment)
+        if ids is None:
+            ids, mark = self._encode_segment(segment), hash(segment) & (MARKS - 1)
+            if not self._met[mark]:
+                self._met[mark] = 1
+                return ids
         if len(segment) <= LONGEST:
             if len(self) >= self._half:
-                self._older = dict(self)
+                self._older, self._met = dict(self), bytearray(MARKS)
                 self.clear()
             self[segment] = ids
         return ids

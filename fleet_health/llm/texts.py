@@ -43,6 +43,7 @@ def start_task(start: Callable[[], Callable]) -> Callable:
         for key in spare:
             del _kept[key]
         gc.collect()
+    pa.default_memory_pool().release_unused()
     return compute
 
 

@@ -197,10 +197,14 @@ def similar_sets(pairs: DataFrame, rows: DataFrame, sets_of: Callable[[DataFrame
 
 
 def shared_members(member: DataFrame, percent: int) -> DataFrame:
-    """Rows (a, b, matches) for prefix members that two sets share which may be similar and are not yet connected."""
+    """Pairs (a, b) of sets which may be similar by their prefixes and are not yet connected.
+
+    A pair is taken at the first prefix member that it shares.  For similar
+    sets it lies where one match is enough, so the commoner members behind,
+    which only lengthen a prefix for more matches, bring no pairs together.
+    """
     x, y = member.filter("not near").alias("x"), member.filter("not centre").alias("y")
     col = F.col
-    matches = F.least("x.matches", "y.matches")
     conditions = [
         col("x.token") == col("y.token"),
         col("x.root") != col("y.root"),
@@ -211,13 +215,16 @@ def shared_members(member: DataFrame, percent: int) -> DataFrame:
     x_apart, y_apart = (_apart(col(f"{a}.alone"), col(f"{a}.n"), col(f"{b}.n"), percent) for a, b in ("xy", "yx"))
     conditions.append(~(x_apart & y_apart))
     for one, other in (("x", "y"), ("y", "x")):
-        end = _prefix_end(col(f"{one}.n"), col(f"{other}.n"), matches, percent)
-        conditions += [col(f"{one}.at") < end, F.get(f"{one}.held.at", matches - 1) < end]
-    # Where one match is enough, a pair is taken at the first member that it is seen to share.
+        end = _prefix_end(col(f"{one}.n"), col(f"{other}.n"), F.lit(1), percent)
+        conditions.append(col(f"{one}.at") < end)
+        # Each further match must lie at most one place further on.
+        for more in range(1, MOST_MATCHES):
+            enough = F.least("x.matches", "y.matches") <= more
+            conditions.append(enough | (F.get(f"{one}.held.at", F.lit(more)) < end + more))
     first = F.get(F.array_intersect("x.held.token", "y.held.token"), F.lit(0))
-    conditions.append((matches > 1) | (F.coalesce(first, "x.token") == col("x.token")))
+    conditions.append(F.coalesce(first, "x.token") == col("x.token"))
     return x.join(y, reduce(lambda a, b: a & b, conditions)).select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), matches.alias("matches")
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
     )
 
 
@@ -292,9 +299,7 @@ def link_similar(
         "token", "node", "n", "matches", "at", "held", alone.alias("alone"), root.alias("root"),
         (root == F.coalesce("centre_root", "to")).alias("near"), (col("node") == col("to")).alias("centre"),
     )
-    met = shared_members(member, percent)
-    candidates = met.groupBy("a", "b").agg(F.count("*").alias("met"), F.min("matches").alias("matches"))
-    pairs = cut_lineage(candidates.filter("met >= matches").select("a", "b"))
+    pairs = cut_lineage(shared_members(member, percent).distinct())
     roots = connect(similar_sets(pairs, known, sets_of, percent).union(linked))
 
     firsts = known.groupBy("node").agg(F.min("key").alias("first")).join(roots, "node", "left")

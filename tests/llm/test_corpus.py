@@ -198,6 +198,27 @@ def test_half_alike_texts_meet_once_at_most(spark, monkeypatch):
     assert rows[0].count() <= 28
 
 
+def joined_rows(spark, monkeypatch, texts):
+    """Rows that the join of prefixes makes for these texts; the groups must be right."""
+    rows, met = [], jaccard.shared_members
+    monkeypatch.setattr(jaccard, "shared_members", lambda *a: rows.append(met(*a)) or rows[-1])
+    docs = list(enumerate(texts))
+    got = jaccard.link_similar(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == groups_by_force(docs, 4, 85)
+    return rows[0].count()
+
+
+def edited(words, changes):
+    return " ".join(changes.get(i, word) for i, word in enumerate(words))
+
+
+def test_far_copies_of_one_text_do_not_meet_pair_by_pair(spark, monkeypatch):
+    """Each copy has three edits and shares one of them with one other copy, so none is similar to another."""
+    words = [f"w{i}" for i in range(150)]
+    texts = [edited(words, {10 + i // 2: f"pair{i // 2}", 60 + i // 2: f"b{i}", 110 + i // 4: f"c{i}"}) for i in range(80)]
+    assert joined_rows(spark, monkeypatch, texts) <= 80
+
+
 def test_sketches_never_differ_more_than_sets(spark):
     """Widths equal, one fold apart (65 members against 60) and further apart (no figure)."""
     rnd = random.Random(1)

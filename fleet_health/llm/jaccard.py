@@ -8,8 +8,9 @@ prefix, and a pair must then share as many prefix members more before its full
 sets are compared.  No link is lost.
 
 Posting lists are not expanded into pairs.  Their members are first compared
-with one central member; those that this connects with it, directly or through
-others, are one group already, and only pairs with the rest remain.  Documents
+with one central member, then with members that were edited at the same places;
+those that this connects, directly or through others, are one group already, and
+only pairs with the rest remain.  Documents
 with too many prefix members that no other prefix holds have too few left to
 share, and are not compared with each other.
 """
@@ -158,8 +159,8 @@ def _prefix_end(size: Column, other: Column, matches: Column, percent: int) -> C
     return size - _shared_at_least(size, other, percent) + matches
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    """Bits in which two parity sketches differ, at the smaller width; null if one is over twice as wide."""
+def _differing_words(a: Column, b: Column) -> Column:
+    """Exclusive or of two parity sketches, at the smaller width; holds nulls if one is over twice as wide."""
 
     def xor(x: Column, y: Column) -> Column:
         return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
@@ -168,7 +169,18 @@ def _differing_bits(a: Column, b: Column) -> Column:
         half = F.greatest((F.size(x) / 2).cast("int"), F.lit(1))
         return F.when(F.size(x) > F.size(other), xor(F.slice(x, 1, half), F.slice(x, half + 1, half))).otherwise(x)
 
-    return F.aggregate(xor(fold(a, b), fold(b, a)), F.lit(0), lambda total, word: total + F.bit_count(word))
+    return xor(fold(a, b), fold(b, a))
+
+
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Number of bits in which two parity sketches differ; null if one is over twice as wide."""
+    return F.aggregate(_differing_words(a, b), F.lit(0), lambda total, word: total + F.bit_count(word))
+
+
+def _places(words: Column) -> Column:
+    """Numbers of the bits that are set."""
+    places = F.sequence(F.lit(0), F.lit(63))
+    return F.flatten(F.transform(words, lambda w, i: F.transform(F.filter(places, lambda p: F.getbit(w, p) == 1), lambda p: i * 64 + p)))
 
 
 def _nodes(pairs: DataFrame) -> DataFrame:
@@ -196,6 +208,36 @@ def similar_sets(pairs: DataFrame, rows: DataFrame, sets_of: Callable[[DataFrame
     return both.filter(shared * 100 >= union * percent).select("a", "b").distinct()
 
 
+def edited_alike(shared: DataFrame, linked: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a set outside its group and a member of the group that was changed at the same place.
+
+    Two copies with several edits each may be similar only because some edits
+    coincide.  The group of a set is that of the centre of its longest posting
+    list.  Every set is described by the sketch bits in which it differs from
+    one member of the group; for each such bit, the sets outside are paired
+    with the one member inside that differs in this bit and in fewest others.
+    """
+    col = F.col
+    lists = shared.filter(col("listed") >= LONG_LIST).groupBy("node").agg(F.max(F.struct("listed", "centre.node")).alias("longest"))
+    centres = linked.select(col("node").alias("to"), col("root").alias("group"))
+    placed = lists.select("node", col("longest.node").alias("to")).join(linked, "node", "left").join(centres, "to", "left")
+    placed = placed.select("node", F.coalesce("root", "node").alias("root"), F.coalesce("group", "to").alias("group"))
+    placed = cut_lineage(placed)
+    wanted = placed.select("node").union(placed.select("group")).distinct()
+    sketches = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    sketches = cut_lineage(sketches)
+    groups = sketches.select(col("node").alias("group"), col("n").alias("n_group"), col("bits").alias("bits_group"))
+    both = placed.join(sketches, "node").join(groups, "group")
+    both = both.withColumn("differ", _differing_bits(col("bits"), col("bits_group")))
+    # Sets that are each similar to a third differ from one another by twice as much at most.
+    both = both.filter(col("differ").cast("long") * (100 + percent) <= 2 * (col("n") + col("n_group")).cast("long") * (100 - percent))
+    places = F.explode(_places(_differing_words(col("bits"), col("bits_group")))).alias("place")
+    changed = cut_lineage(both.select("group", "node", "differ", (col("root") == col("group")).alias("inside"), places))
+    nearest = changed.filter("inside").groupBy("group", "place").agg(F.min(F.struct("differ", "node")).alias("nearest"))
+    met = changed.filter("not inside").join(nearest, ["group", "place"])
+    return cut_lineage(met.select(col("node").alias("a"), col("nearest.node").alias("b")).distinct())
+
+
 def shared_members(member: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets which may be similar by their prefixes and are not yet connected.
 
@@ -287,6 +329,8 @@ def link_similar(
     spokes = cut_lineage(spokes.select(F.col("node").alias("a"), F.col("centre.node").alias("b")).distinct())
     # Members that these links connect with their list's centre, directly or not, need no comparing with each other.
     linked = connect(similar_sets(spokes, known, sets_of, percent))
+    alike = edited_alike(shared, linked, known, percent)
+    linked = connect(similar_sets(alike, known, sets_of, percent).union(linked))
     centres = linked.select(F.col("node").alias("to"), F.col("root").alias("centre_root"))
     member = shared.withColumn("to", F.col("centre.node")).join(linked, "node", "left").join(centres, "to", "left")
     # A set's first members that others hold too, with their places in its order.

@@ -219,6 +219,14 @@ def test_far_copies_of_one_text_do_not_meet_pair_by_pair(spark, monkeypatch):
     assert joined_rows(spark, monkeypatch, texts) <= 80
 
 
+def test_copies_are_joined_by_their_common_edits(spark, monkeypatch):
+    """Two edits part a copy from most others, but not from one with an edit at the same place."""
+    words = [f"w{i}" for i in range(150)]
+    once = [edited(words, {i: f"a{i}"}) for i in range(3, 147, 4)]
+    twice = [edited(words, {5 + i: f"b{i}", 75 + i: f"c{i}"}) for i in range(64)]
+    assert joined_rows(spark, monkeypatch, once + twice) <= 100
+
+
 def test_sketches_never_differ_more_than_sets(spark):
     """Widths equal, one fold apart (65 members against 60) and further apart (no figure)."""
     rnd = random.Random(1)
